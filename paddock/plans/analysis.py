@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from paddock.operators.ranking import competition_rank
 from paddock.operators.standings import DRIVER_KEYS, dominance, dominance_by_year, standings
 
-DRIVER_STANDINGS_COLUMNS = ["race_year", "driver_nationality", "driver_name", "team", "total_points",
-                            "wins", "rank"]
+DRIVER_STANDINGS_COLUMNS = ["driver_nationality", "driver_name", "team", "total_points", "wins", "rank",
+                            "race_year"]
 
 
 def season_driver_standings(driver_standings: DataFrame, year: int = 2020) -> DataFrame:
