@@ -125,7 +125,7 @@ def create_lake_layers(spark, archive_dir) -> DataFrame:
     """Create both databases of the loaded lake (if missing), register every
     stored table, and count each table through SQL."""
     lake = loaded_lake(spark, archive_dir)
-    lake.create_layers()
+    lake.register_all()
     return lake.registered_counts()
 
 

@@ -106,7 +106,7 @@ class Lake:
         """Replace a whole unpartitioned table."""
         out = conform(df, self.schema(table))
         out.write.mode("overwrite").parquet(self.path(table))
-        self._refresh(table)
+        self.spark.catalog.refreshByPath(self.path(table))
 
     def replace_partitions(self, df: DataFrame, table: str) -> None:
         """Replace exactly the partitions whose keys occur in ``df``; keep all others.
@@ -119,7 +119,7 @@ class Lake:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(table)))
-        self._refresh(table)
+        self.spark.catalog.refreshByPath(self.path(table))
 
     def replace_table(self, df: DataFrame, table: str) -> None:
         """Replace a whole table, partitioned or not, with ``df``."""
@@ -129,7 +129,7 @@ class Lake:
             out.write.mode("overwrite").parquet(self.path(table))
         else:
             self._cluster(out, part).write.mode("overwrite").partitionBy(part).parquet(self.path(table))
-        self._refresh(table)
+        self.spark.catalog.refreshByPath(self.path(table))
 
     def _cluster(self, df: DataFrame, part: str) -> DataFrame:
         """Hash-cluster rows on the partition column before a partitioned write.
@@ -152,8 +152,16 @@ class Lake:
 
     def create_layers(self) -> None:
         """Create both databases at their roots if missing and register stored tables."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.processed_db} LOCATION '{self.processed_root}'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.presentation_db} LOCATION '{self.presentation_root}'")
+        for db, root in ((self.processed_db, self.processed_root), (self.presentation_db, self.presentation_root)):
+            if not self.spark.catalog.databaseExists(db):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}'")
+        for table in ALL_TABLES:
+            if self.exists(table) and not self.spark.catalog.tableExists(self.qualified(table)):
+                self.register(table)
+
+    def register_all(self) -> None:
+        """Register every stored table and reload its partitions from storage."""
+        self.create_layers()
         for table in ALL_TABLES:
             if self.exists(table):
                 self.register(table)
@@ -173,12 +181,9 @@ class Lake:
 
     def _refresh(self, table: str) -> None:
         name = self.qualified(table)
-        if self.spark.catalog.databaseExists(self.database(table)) and self.spark.catalog.tableExists(name):
-            if self.partition(table):
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.refreshByPath(self.path(table))
+        if self.partition(table):
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
 
     def registered_counts(self) -> DataFrame:
         """One row per registered table: layer, table_name and the SQL row count."""

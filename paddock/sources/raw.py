@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.sources.feeds import FEEDS, Feed
+from paddock.sources.feeds import DIMENSIONS, FEEDS, Feed
 
 FILE_DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -85,13 +85,15 @@ class ArchiveTables:
         return self.read_all(feed).filter(F.col("file_date") == F.lit(check_file_date(file_date)))
 
     def deliveries(self) -> list[str]:
-        """Distinct delivery dates over the eight feeds, ascending.
+        """Distinct delivery dates, ascending.
 
-        The result has one row per delivery (a handful), so bringing it to the
-        Spark driver is bounded whatever the data size.
+        Every delivery carries a full snapshot of each dimension feed, so the
+        dimension feeds (small, and for circuits and constructors of fixed size)
+        name all deliveries. The result has one row per delivery, so bringing
+        it to the Spark driver is bounded whatever the data size.
         """
         dates = None
-        for feed in FEEDS.values():
+        for feed in (FEEDS[name] for name in DIMENSIONS):
             d = self.spark.read.parquet(self.path(feed)).select("file_date").distinct()
             dates = d if dates is None else dates.union(d)
         rows = dates.distinct().collect()
