@@ -15,6 +15,12 @@ DRIVER_STANDINGS_COLUMNS = ["driver_nationality", "driver_name", "team", "total_
                             "race_year"]
 
 
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a report for later SQL without storing it (replacing an older view)."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def season_driver_standings(driver_standings: DataFrame, year: int = 2020) -> DataFrame:
     """The stored driver standings of one season (seven columns, no audit column).
 

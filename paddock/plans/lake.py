@@ -185,6 +185,10 @@ class Lake:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def use_layer(self, layer: str) -> None:
+        """Make ``layer``'s database the default for unqualified SQL table names."""
+        self.spark.catalog.setCurrentDatabase(self.processed_db if layer == PROCESSED else self.presentation_db)
+
     def registered_counts(self) -> DataFrame:
         """One row per registered table: layer, table_name and the SQL row count."""
         parts = []
