@@ -98,15 +98,23 @@ class Lake:
         schema = self.schema(table)
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
+        if self._registered(table):
+            # The catalog keeps the partition list and caches file listings, so
+            # repeated reads do not list every partition directory again.
+            return self.spark.table(self.qualified(table)).select(*schema.fieldNames())
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _registered(self, table: str) -> bool:
+        return (self.spark.catalog.databaseExists(self.database(table))
+                and self.spark.catalog.tableExists(self.qualified(table)))
+
     # ----- writes ---------------------------------------------------------
 
     def write_snapshot(self, df: DataFrame, table: str) -> None:
         """Replace a whole unpartitioned table."""
         out = conform(df, self.schema(table))
         out.write.mode("overwrite").parquet(self.path(table))
-        self.spark.catalog.refreshByPath(self.path(table))
+        self._after_write(table)
 
     def replace_partitions(self, df: DataFrame, table: str) -> None:
         """Replace exactly the partitions whose keys occur in ``df``; keep all others.
@@ -119,7 +127,7 @@ class Lake:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(table)))
-        self.spark.catalog.refreshByPath(self.path(table))
+        self._after_write(table)
 
     def replace_table(self, df: DataFrame, table: str) -> None:
         """Replace a whole table, partitioned or not, with ``df``."""
@@ -129,7 +137,14 @@ class Lake:
             out.write.mode("overwrite").parquet(self.path(table))
         else:
             self._cluster(out, part).write.mode("overwrite").partitionBy(part).parquet(self.path(table))
-        self.spark.catalog.refreshByPath(self.path(table))
+        self._after_write(table)
+
+    def _after_write(self, table: str) -> None:
+        """Make the catalog (if the table is registered) and cached listings see the new files."""
+        if self._registered(table):
+            self._refresh(table)
+        else:
+            self.spark.catalog.refreshByPath(self.path(table))
 
     def _cluster(self, df: DataFrame, part: str) -> DataFrame:
         """Hash-cluster rows on the partition column before a partitioned write.
@@ -165,12 +180,18 @@ class Lake:
         for table in ALL_TABLES:
             if self.exists(table):
                 self.register(table)
+                self._refresh(table)
 
     def register(self, table: str) -> None:
-        """Register a stored table by name (external, at its path) and load its partitions."""
+        """Register a stored table by name (external, at its path) and load its partitions.
+
+        Later writes through this lake keep the registration current.
+        """
         name = self.qualified(table)
         if not self.spark.catalog.databaseExists(self.database(table)):
             return
+        if self.spark.catalog.tableExists(name):
+            return
         part = self.partition(table)
         partitioned = f"PARTITIONED BY (`{part}`)" if part else ""
         self.spark.sql(
