@@ -39,9 +39,12 @@ def approx_distinct_drivers(raw_lap_times: DataFrame, raw_results: DataFrame,
         return (df.filter(F.col("driverId").isNotNull()).join(races, "raceId")
                 .groupBy("race_year").agg(F.approx_count_distinct("driverId", DISTINCT_RSD).alias(out)))
 
-    joined = per_season(raw_lap_times, "lap_drivers").join(
-        per_season(raw_results, "result_drivers"), "race_year", "full")
-    return joined.select("race_year", F.coalesce("lap_drivers", F.lit(0)).alias("lap_drivers"),
+    laps = per_season(raw_lap_times, "lap_drivers").alias("l")
+    results = per_season(raw_results, "result_drivers").alias("r")
+    # A race without a season forms its own (NULL) season, as in GROUP BY.
+    joined = laps.join(results, F.col("l.race_year").eqNullSafe(F.col("r.race_year")), "full")
+    return joined.select(F.coalesce("l.race_year", "r.race_year").alias("race_year"),
+                         F.coalesce("lap_drivers", F.lit(0)).alias("lap_drivers"),
                          F.coalesce("result_drivers", F.lit(0)).alias("result_drivers"))
 
 
