@@ -217,3 +217,24 @@ def namesake_drivers(raw_drivers_snapshot: DataFrame) -> DataFrame:
         full_name(F.col("name.forename"), F.col("name.surname")).alias("driver_name"), "driverId")
     return (named.filter(F.col("driver_name").isNotNull()).groupBy("driver_name")
             .agg(F.countDistinct("driverId").alias("ids")).filter(F.col("ids") >= 2))
+
+
+def ingest_results_with_quarantine(lake, source, file_date: str, quarantine_path: str,
+                                   data_source: str = " ") -> None:
+    """Load one results delivery, keeping rows that cannot be placed out of the lake.
+
+    Quarantined rows (with their reason) replace that delivery's partition of the
+    quarantine table at ``quarantine_path``; the remaining rows replace their
+    races in the processed results table.
+    """
+    from paddock.plans.ingest import conform_delivery
+
+    check_file_date(file_date)
+    labelled = quarantine_results(source.read("results", file_date), source.read("races", file_date),
+                                  source.read("drivers", file_date), source.read("constructors", file_date))
+    bad = quarantined(labelled)
+    (bad.repartition("file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_date").parquet(quarantine_path))
+    passing = labelled.filter(F.col("reason").isNull()).drop("reason")
+    lake.replace_partitions(conform_delivery(passing, FEEDS["results"], file_date, data_source), "results")
+    lake.register("results")

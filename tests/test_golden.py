@@ -69,3 +69,29 @@ def test_correction_replaces_race_and_recomputes_season(spark, scratch):
     assert (ada.total_points, ada.wins, ada.rank) == (48.0, 1, 1)
     bo = lake.read("driver_standings").filter("race_year = 2020 AND driver_name = 'Bo Birch'").first()
     assert (bo.total_points, bo.rank) == (25.0, 2)
+
+
+def test_validation_gate_refuses_incomplete_delivery(spark, scratch):
+    import pytest
+
+    from paddock.plans.pipeline import Batch
+    from paddock.plans.quality import EmptyFeed
+
+    source = ArchiveTables(spark, write_archive(spark, f"{scratch}/raw"))
+    lake = _lake(spark, f"{scratch}/lake")
+    # The made-up archive has no pit stops, lap times or qualifying rows.
+    with pytest.raises(EmptyFeed):
+        Batch(lake, source, "2021-03-21", validate=True).run()
+    assert not lake.exists("results")
+
+
+def test_quarantine_keeps_unplaceable_rows_out(spark, scratch):
+    from paddock.plans.quality import ingest_results_with_quarantine
+
+    source = ArchiveTables(spark, write_archive(spark, f"{scratch}/raw"))
+    lake = _lake(spark, f"{scratch}/lake")
+    lake.create_layers()
+    ingest_results_with_quarantine(lake, source, "2021-03-21", f"{scratch}/quarantine")
+    bad = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert {(r.raceId, r.driverId, r.reason) for r in bad} == {(2, 99, "no_driver")}
+    assert lake.read("results").count() == 9
