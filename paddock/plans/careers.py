@@ -135,30 +135,53 @@ def points_streaks(results: DataFrame, race_dates: DataFrame) -> DataFrame:
     """Per driver: races entered and the longest run of consecutive scoring races.
 
     ``race_dates`` has race_id and date. A driver's races are ordered by date,
-    then id; a race scores when the driver's points there sum above 0. Runs are
-    found as islands: a scoring race's index minus its index among scoring races
-    is constant along a run.
+    then id; a race scores when the driver's points there sum above 0.
+
+    A run ending at a scoring race covers everything after the driver's last
+    non-scoring race before it. That last miss is found in two levels, so no
+    task holds one driver's whole career (one driver is in almost every race):
+    within one date's races of a driver (a window per driver and date), and
+    across dates from one summary row per driver and date (a window whose size
+    the calendar bounds).
     """
     rows = results.filter(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
     per_race = (rows.join(race_dates.dropDuplicates(["race_id"]), "race_id")
                 .groupBy("driver_id", "race_id", "date")
                 .agg((F.coalesce(F.sum("points"), F.lit(0.0)) > 0).alias("scored")))
-    order = Window.partitionBy("driver_id").orderBy(F.col("date").asc_nulls_last(), "race_id")
-    seq = per_race.withColumn("_i", F.row_number().over(order))
-    scoring = seq.filter("scored").withColumn(
-        "_run", F.col("_i") - F.row_number().over(Window.partitionBy("driver_id").orderBy("_i")))
-    runs = scoring.groupBy("driver_id", "_run").agg(
-        F.count(F.lit(1)).alias("length"), F.min("_i").alias("start_i"),
-        F.min_by("race_id", "_i").alias("start_race"))
-    best = (runs.groupBy("driver_id")
-            .agg(F.max_by(F.struct("length", (-F.col("start_i")).alias("neg_i"), "start_race"),
-                           F.struct("length", (-F.col("start_i")).alias("neg_i"))).alias("_b")))
-    totals = seq.groupBy("driver_id").agg(F.count(F.lit(1)).alias("races"))
-    out = totals.join(best, "driver_id", "left")
+
+    day = Window.partitionBy("driver_id", "date").orderBy("race_id")
+    local = per_race.withColumn("i", F.row_number().over(day)).withColumn(
+        "miss_before", F.max(F.when(~F.col("scored"), F.col("i"))).over(
+            day.rowsBetween(Window.unboundedPreceding, -1)))
+
+    days = local.groupBy("driver_id", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(~F.col("scored"), F.col("i"))).alias("last_miss"))
+    career = Window.partitionBy("driver_id").orderBy(F.col("date").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (days.withColumn("before", F.coalesce(F.sum("n").over(career), F.lit(0)))
+               .withColumn("miss_earlier", F.coalesce(
+                   F.max(F.col("before") + F.col("last_miss")).over(career), F.lit(0)))
+               .select("driver_id", "date", "before", "miss_earlier"))
+
+    lc, oc = local.alias("l"), offsets.alias("o")
+    placed = lc.join(oc, (F.col("l.driver_id") == F.col("o.driver_id"))
+                     & F.col("l.date").eqNullSafe(F.col("o.date"))).select(
+        "l.driver_id", "l.race_id", "l.scored",
+        (F.col("o.before") + F.col("l.i")).alias("x"),
+        F.coalesce(F.col("o.before") + F.col("l.miss_before"), F.col("o.miss_earlier")).alias("last_miss"))
+
+    scoring = placed.filter("scored").select(
+        "driver_id", (F.col("x") - F.col("last_miss")).alias("length"), (F.col("last_miss") + 1).alias("start"))
+    best = scoring.groupBy("driver_id").agg(
+        F.max_by(F.struct("length", "start"), F.struct("length", (-F.col("start")).alias("neg"))).alias("_b"))
+    starts = placed.select("driver_id", F.col("x").alias("start"), F.col("race_id").alias("streak_start_race"))
+    totals = per_race.groupBy("driver_id").agg(F.count(F.lit(1)).alias("races"))
+    out = (totals.join(best.select("driver_id", "_b.length", "_b.start"), "driver_id", "left")
+           .join(starts, ["driver_id", "start"], "left"))
     return out.select(
         "driver_id", "races",
-        F.coalesce(F.col("_b.length"), F.lit(0)).cast("bigint").alias("longest_streak"),
-        F.col("_b.start_race").alias("streak_start_race"),
+        F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("longest_streak"),
+        "streak_start_race",
     )
 
 
