@@ -72,8 +72,14 @@ def quarantine_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
             .withColumn(flag, F.lit(True))
 
     cols = [f.name for f in FEEDS["results"].raw_schema.fields] + ["file_date"]
-    copies = Window.partitionBy(*cols).orderBy(F.lit(1))
-    r = results.withColumn("_copy", F.row_number().over(copies))
+    # Identical copies are told apart by a row id, fixed by a checkpoint (written
+    # to the shared checkpoint folder) so that every use of it sees the same ids.
+    # The first copy of each group is its least id: a partial aggregate, joined
+    # back on the unique id, so even a group holding a large share of the rows
+    # never meets in one task.
+    numbered = results.select(*cols).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    firsts = numbered.groupBy(*cols).agg(F.min("_row").alias("_row")).select("_row", F.lit(1).alias("_copy"))
+    r = numbered.join(firsts, "_row", "left").withColumn("_copy", F.coalesce("_copy", F.lit(2))).drop("_row")
     for df, col, flag in ((races, "raceId", "has_race"), (drivers, "driverId", "has_driver"),
                           (constructors, "constructorId", "has_team")):
         k = keys(df, col, flag)
