@@ -91,12 +91,18 @@ def refresh_standings(lake: Lake, file_date: str, loaded_at: Column | None = Non
     """Recompute driver and constructor standings of the seasons ``file_date`` touched."""
     check_file_date(file_date)
     race_results = lake.read("race_results")
-    rows = season_rows(race_results, touched_seasons(race_results, file_date))
-    stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-    for table, build in (("driver_standings", driver_standings_rows),
-                         ("constructor_standings", constructor_standings_rows)):
-        lake.replace_partitions(build(rows).withColumn("ingestion_date", stamp), table)
-        lake.register(table)
+    # Both standings aggregate the same season rows: keep them cached for the
+    # two writes (a cache, so a lost executor's blocks are recomputed).
+    rows = season_rows(race_results, touched_seasons(race_results, file_date)).select(
+        "race_year", "driver_nationality", "driver_name", "team", "points", "position").persist()
+    try:
+        stamp = loaded_at if loaded_at is not None else F.current_timestamp()
+        for table, build in (("driver_standings", driver_standings_rows),
+                             ("constructor_standings", constructor_standings_rows)):
+            lake.replace_partitions(build(rows).withColumn("ingestion_date", stamp), table)
+            lake.register(table)
+    finally:
+        rows.unpersist()
 
 
 def rebuild_race_results(lake: Lake, loaded_at: Column | None = None) -> DataFrame:
