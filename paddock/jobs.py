@@ -273,6 +273,11 @@ def cumulative_standings_by_round(spark, archive_dir) -> DataFrame:
     return analysis.cumulative_standings_by_round(race_results(spark, archive_dir))
 
 
+def driver_form_by_round(spark, archive_dir, window: int = analysis.FORM_WINDOW) -> DataFrame:
+    """Points over each driver's last five races of the season, after every race."""
+    return analysis.driver_form_by_round(race_results(spark, archive_dir), window)
+
+
 # ----- analyses of processed results and qualifying ------------------------------
 
 def _processed(spark, archive_dir, table) -> DataFrame:

@@ -119,13 +119,14 @@ def season_summary(race_results: DataFrame, driver_standings: DataFrame) -> Data
     return seasons.join(top2, "race_year", "left")
 
 
-def cumulative_standings_by_round(race_results: DataFrame) -> DataFrame:
-    """The championship table after every race of each season.
-
-    Races are numbered within their season by date (NULL last), then id. Each
-    name's per-race points are expanded over the season's later races with a
-    generator (one output row per name and race, which is the result itself),
-    accumulated in a window per (season, name), and ranked per (season, race).
+def season_rounds(race_results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each season's races numbered by date (NULL last), then id, and one row per
+    (season, driver_name, race_seq) from the name's first race of the season on,
+    with the name's points in that race (NULL when the name has no row there).
+
+    Each name's first race is expanded over the season's later races with a
+    generator, one output row per name and race, which the round-by-round
+    reports need anyway.
     """
     rows = race_results.filter(F.col("race_year").isNotNull() & F.col("race_id").isNotNull())
     races = rows.groupBy("race_year", "race_id").agg(F.min("race_date").alias("race_date"))
@@ -143,19 +144,45 @@ def cumulative_standings_by_round(race_results: DataFrame) -> DataFrame:
         per_race.alias("p"),
         (F.col("g.race_year") == F.col("p.race_year")) & F.col("g.driver_name").eqNullSafe(F.col("p.driver_name"))
         & (F.col("g.race_seq") == F.col("p.race_seq")), "left",
-    ).select("g.race_year", "g.driver_name", "g.race_seq", "p.race_points")
+    ).select("g.race_year", "g.driver_name", F.col("g.race_seq").cast("int").alias("race_seq"), "p.race_points")
+    return filled, race_seq.select("race_year", "race_seq", "race_id")
+
+
+def cumulative_standings_by_round(race_results: DataFrame) -> DataFrame:
+    """The championship table after every race of each season: running points,
+    races run and running rank (ties share) per driver name."""
+    filled, race_ids = season_rounds(race_results)
     running = Window.partitionBy("race_year", "driver_name").orderBy("race_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     totals = filled.select(
-        "race_year", "driver_name", F.col("race_seq").cast("int").alias("race_seq"),
+        "race_year", "driver_name", "race_seq",
         F.sum(F.coalesce("race_points", F.lit(0.0))).over(running).alias("points_after"),
         F.count("race_points").over(running).alias("races_run"),
     )
     ranked = competition_rank(totals, ["points_after"], ["race_year", "race_seq"], "rank_after")
-    return (ranked.join(race_seq.select("race_year", "race_seq", "race_id"), ["race_year", "race_seq"])
+    return (ranked.join(race_ids, ["race_year", "race_seq"])
             .select("race_year", "race_seq", "race_id", "driver_name", "points_after", "races_run", "rank_after"))
 
 
+FORM_WINDOW = 5
+
+
+def driver_form_by_round(race_results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """Form after every race of each season: per driver name, the points scored
+    in the season's last ``window`` races up to and including that race (races
+    without a row of the name count 0) and how many of them the name ran."""
+    filled, race_ids = season_rounds(race_results)
+    recent = Window.partitionBy("race_year", "driver_name").orderBy("race_seq").rowsBetween(
+        -(window - 1), Window.currentRow)
+    form = filled.select(
+        "race_year", "driver_name", "race_seq",
+        F.sum(F.coalesce("race_points", F.lit(0.0))).over(recent).alias("form_points"),
+        F.count("race_points").over(recent).alias("races_in_window"),
+    )
+    return (form.join(race_ids, ["race_year", "race_seq"])
+            .select("race_year", "race_seq", "race_id", "driver_name", "form_points", "races_in_window"))
+
+
 def standings_drift(stored: DataFrame, fresh_rows: DataFrame) -> DataFrame:
     """Per season: stored vs freshly computed driver standings row counts, and the
     rows (seven columns, NULLs equal, as multisets) present on one side only."""
