@@ -15,6 +15,8 @@ a source, a document or a size that holds most rows makes no group larger.
 
 from __future__ import annotations
 
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from paddock.llm.pieces import WordCache
 
@@ -32,12 +34,47 @@ CAPACITY = 2048
 PIECE_TYPE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
+class _WordIds(WordCache):
+    """Packed ids per word.
+
+    Most new words are known letters with other punctuation or capitals, so a word is put
+    together from its lower-case letters and its last signs. Letters alone go straight to
+    the vocabulary. Both hold only for tokenizers that treat words in this way, which is
+    tried out on a few words first; otherwise every word is tokenized as it stands."""
+
+    PROBES = ("The,", "word", "word.", "Straße.,", "été", "É", "naïve", "ABC", "don't", "x.", "日本", "ﬁ", "e\u0301")
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__(self._parts, 1_600_000)
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        if any(self._parts(word) != self._whole(word) for word in self.PROBES):
+            self.compute = self._whole
+            self.clear()
+
+    def _whole(self, word: str) -> bytes:
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _parts(self, word: str) -> bytes:
+        letters = word.rstrip(".,")
+        if not letters.isalpha() or "Σ" in letters or not unicodedata.is_normalized("NFC", letters):
+            return self._whole(word)
+        small = letters.lower()
+        if small != word:
+            return self[small] + (self[word[len(letters):]] if len(letters) < len(word) else b"")
+        known = word if word.isascii() else self.bytes.pre_tokenize_str(word)[0][0]
+        return _packed([token.id for token in self.tokenizer.model.tokenize(known)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> WordCache:
-    """Packed ids per word, one cache per process and file."""
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return WordCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), 1_000_000)
+def _word_ids(tokenizer_file: str) -> _WordIds:
+    """One cache per process and file."""
+    return _WordIds(tokenizer_file)
 
 
 def token_pieces(text: Column, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY) -> Column:
