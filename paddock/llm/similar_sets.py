@@ -17,6 +17,7 @@ estimate decides how fast the join is, never what it finds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +25,61 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import WordCache
 from paddock.session import scratch_dir
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-#: Longs in a set's sketch, and rows in the filter on documents.
+#: Longs in a set's sketch, and rows in the filter on keys.
 SKETCH, FILTER_ROWS = 8, 1 << 17
-#: How many frequent n-grams are told apart, and how often a task must see one to report it.
-FREQUENT, NOTICED, COUNTED_AT_ONCE = 50_000, 4, 2_000_000
-
-_HASHES = WordCache(xxhash.xxh64_intdigest, 700_000)
-
-
-def shingles(text: str | None, words: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct n-grams of a text. Letters A to Z are lower-cased
-    and words end at ASCII white space; a text with fewer words is one n-gram."""
-    parts = (text or "").encode("utf-8", "replace").lower().split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, parts), np.uint64, len(parts))
-    if not len(hashes):
-        return hashes
+#: Cells in the tables of frequent n-grams and words, how often a task must see one to
+#: report it, and how many n-grams a task counts at once.
+GRAM_CELLS, WORD_CELLS, NOTICED_GRAM, NOTICED_WORD, COUNTED_AT_ONCE = 1 << 22, 1 << 18, 4, 64, 2_000_000
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BYTE = np.random.default_rng(17).integers(0, 1 << 64, 256, np.uint64) * ~_SPACE
+_STEP = 0x5851F42D4C957F2D
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of a number and of its inverse modulo 2^64, as many as a text has bytes."""
+    if len(_POWERS[0]) < size:
+        size = max(2 * size, 1 << 17)
+        for i, base in enumerate((_STEP, pow(_STEP, -1, 1 << 64))):
+            _POWERS[i] = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size - 1, base, np.uint64))])
+    return _POWERS
+
+
+def word_hashes(text: str | bytes | None) -> np.ndarray:
+    """A 64-bit hash of each word: words end at ASCII white space, A to Z are lower-cased.
+    Bytes are weighted by their place and added up, and the start's weight is taken out."""
+    data = np.frombuffer((text.encode("utf-8", "replace") if isinstance(text, str) else text or b"").lower(), np.uint8)
+    space = _SPACE[data]
+    if space.all():
+        return np.zeros(0, np.uint64)
+    power, inverse = _powers(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[:len(data)])])
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
+    starts, ends = edges[::2], edges[1::2]
+    found = (sums[ends] - sums[starts]) * inverse[starts]
+    return (found ^ (found >> np.uint64(32))) * FACTORS[1]
+
+
+def _grams(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all n-grams in order; of the whole text if it has fewer words."""
     width = min(words, len(hashes))
+    if not width:
+        return hashes
     mixed = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
         mixed = (mixed ^ hashes[i:len(hashes) - width + 1 + i]) * FACTORS[0]
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed * FACTORS[1])
+    return mixed * FACTORS[1]
+
+
+def shingles(text: str | bytes | None, words: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct n-grams of a text."""
+    found = np.sort(_grams(word_hashes(text), words))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])[:len(found)]]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -63,57 +94,105 @@ def _sketch(own: np.ndarray) -> np.ndarray:
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: n (set size), node (hash of the set) and its sketch; and rows without a
-    document for n-grams that a task saw often, with their count in n."""
+    """Per document: n (set size), node (hash of the set) and its sketch. Besides, rows
+    without a sketch say how often a task saw an n-gram (kind 1) or word (kind 2): the cell
+    of its table in node and the count in n."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, waiting, size = ["id", "n", "node", "sketch"], [], 0
-
-        def frequent() -> pa.RecordBatch:
-            seen, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            often = counts >= NOTICED
-            nothing = pa.nulls(int(often.sum()), pa.int64())
-            return pa.RecordBatch.from_arrays([nothing, pa.array(counts[often]), _signed(seen[often]), pa.nulls(len(nothing), pa.list_(pa.int64()))], names)
+        names = ["kind", "id", "n", "node", "sketch"]
+        grams: list[np.ndarray] = []
+        spoken = np.zeros(WORD_CELLS, np.int64)
+
+        def counted(kind: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            size = len(cells)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(size, kind)), pa.nulls(size, pa.int64()), pa.array(counts), pa.array(cells.astype(np.int64)),
+                                               pa.nulls(size, pa.list_(pa.int64()))], names)
+
+        def frequent_grams() -> pa.RecordBatch:
+            seen = np.sort(np.concatenate(grams))
+            first = np.flatnonzero(np.concatenate([[True], seen[1:] != seen[:-1]])[:len(seen)])
+            counts = np.diff(np.append(first, len(seen)))
+            often = counts >= NOTICED_GRAM
+            return counted(1, seen[first[often]] % np.uint64(GRAM_CELLS), counts[often])
 
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
+            ids, texts = batch.column(0), batch.column(1).cast(pa.binary()).to_pylist()
             for at in range(0, len(texts), 1000):
-                sets = [shingles(t, words) for t in texts[at:at + 1000]]
+                sets, spoken_now = [], []
+                for text in texts[at:at + 1000]:
+                    hashes = word_hashes(text)
+                    spoken_now.append(hashes % np.uint64(WORD_CELLS))
+                    found = np.sort(_grams(hashes, words))
+                    sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])[:len(found)]])
+                spoken += np.bincount(np.concatenate(spoken_now).astype(np.int64), minlength=WORD_CELLS)
                 nodes = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64)
                 sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH), pa.array(np.concatenate([_sketch(s) for s in sets])))
-                yield pa.RecordBatch.from_arrays([ids[at:at + 1000], pa.array([len(s) for s in sets], pa.int64()), _signed(nodes), sketches], names)
-                waiting += sets
-                size += sum(map(len, sets))
-                if size > COUNTED_AT_ONCE:
-                    yield frequent()
-                    waiting, size = [], 0
-        if waiting:
-            yield frequent()
-
-    return docs.mapInArrow(summarise, "id long, n long, node long, sketch array<long>")
-
-
-def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+                yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sets), np.int64)), ids[at:at + 1000], pa.array([len(s) for s in sets], pa.int64()), _signed(nodes), sketches], names)
+                grams += sets
+                if sum(map(len, grams)) > COUNTED_AT_ONCE:
+                    yield frequent_grams()
+                    grams.clear()
+        if grams:
+            yield frequent_grams()
+        often = np.flatnonzero(spoken >= NOTICED_WORD)
+        yield counted(2, often, spoken[often])
+
+    return docs.mapInArrow(summarise, "kind long, id long, n long, node long, sketch array<long>")
+
+
+@dataclass
+class Frequencies:
+    """Base-2 logarithms of counts over the corpus, rounded, per cell of two tables."""
+
+    grams: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def read(cls, summaries: DataFrame) -> "Frequencies":
+        """Tables of fixed size, whatever the corpus holds. N-grams or words that share a
+        cell share its count."""
+        found = (summaries.where("kind > 0").groupBy("kind", "node").agg(F.sum("n").alias("n"))
+                 .select("kind", F.col("node").cast("int").alias("node"), F.round(F.log2("n")).cast("byte").alias("level")).toArrow())
+        kind, cell, level = (found[c].to_numpy() for c in ("kind", "node", "level"))
+        tables = [np.zeros(size, np.uint8) for size in (GRAM_CELLS, WORD_CELLS)]
+        for i, table in enumerate(tables):
+            table[cell[kind == i + 1]] = level[kind == i + 1]
+        return cls(*tables)
+
+    def ranks(self, hashes: np.ndarray, grams: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """How frequent each n-gram is, and whether it was seen often itself. One made of
+        frequent words only is expected to be frequent, even if no task noticed it."""
+        seen = self.grams[grams % np.uint64(GRAM_CELLS)]
+        level = self.words[hashes % np.uint64(WORD_CELLS)].astype(np.int64)
+        width = min(words, len(hashes))
+        parts = [level[i:len(level) - width + 1 + i] for i in range(width)]
+        expected = np.where(np.minimum.reduce(parts) > 0, np.maximum(1, sum(parts) - (width - 1) * (int(self.words.max()) + 3)), 0)
+        return np.maximum(2 * seen.astype(np.int64), expected), seen > 0
+
+
+def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: Frequencies) -> DataFrame:
     """The inverted lists: per document the rarest n-grams of its set, each with the set's
     size, the n-gram's place in the order, and how many rare n-grams the set has."""
-    order = np.argsort(frequent)
-    known = frequent[order]
-
     def list_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            texts = batch.column(0).to_pylist()
+            texts = batch.column(0).cast(pa.binary()).to_pylist()
             for at in range(0, len(texts), 1000):
                 parts = []
-                for own in map(lambda t: shingles(t, words), texts[at:at + 1000]):
+                for hashes in map(word_hashes, texts[at:at + 1000]):
+                    if not len(hashes):
+                        continue
+                    grams = _grams(hashes, words)
+                    order = np.argsort(grams)
+                    new = order[np.concatenate([[True], np.diff(grams[order]) != 0])]
+                    own = grams[new]
                     name = xxhash.xxh64_intdigest(own.tobytes())
-                    if not len(own) or name in done:
+                    if name in done:
                         continue
                     done.add(name)
-                    place = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-                    rank = np.where(known[place] == own, len(known) - order[place], 0) if len(known) else np.zeros(len(own), int)
-                    first = np.argsort(rank, kind="stable")[:len(own) - -(-percent * len(own) // 100) + 1]
-                    node = np.full(len(first), name, np.uint64)
-                    parts.append((own[first], node, np.full(len(first), len(own)), np.arange(len(first)), np.full(len(first), (rank == 0).sum())))
+                    rank, often = frequencies.ranks(hashes, grams, words)
+                    first = np.argsort(rank[new], kind="stable")[:len(own) - -(-percent * len(own) // 100) + 1]
+                    parts.append((own[first], np.full(len(first), name, np.uint64), np.full(len(first), len(own)), np.arange(len(first)),
+                                  np.full(len(first), len(own) - often[new].sum())))
                 if parts:
                     gram, node, *numbers = (np.concatenate(c) for c in zip(*parts))
                     yield pa.RecordBatch.from_arrays([_signed(gram), _signed(node), *[pa.array(c.astype(np.int32)) for c in numbers]], ["gram", "node", "n", "place", "rare"])
@@ -134,17 +213,13 @@ def _can_share(percent: int, n: str, place: str, other_n: str, other_place: str)
     return (100 + percent) * most >= percent * (F.col(n) + F.col(other_n))
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` (id, text) without most rows whose id is not in ``ids`` (id). The filter is a
-    table of fixed size; with very many ids it lets others pass too, which costs time only."""
-    def row(frame: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(frame["id"]), F.lit(FILTER_ROWS))
-
-    def mark(frame: DataFrame) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(frame["id"], F.lit(1)), F.lit(64)).cast("int"))
-
-    marks = ids.groupBy(row(ids).alias("row")).agg(F.bit_or(mark(ids)).alias("marks"))
-    return docs.join(F.broadcast(marks), row(docs) == marks["row"]).where(F.col("marks").bitwiseAND(mark(docs)) != 0).select("id", "text")
+def _probably_in(frame: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``frame`` without most rows whose key is not among ``keys``. The filter is a table of
+    fixed size; with very many keys it lets others pass too, which costs time only."""
+    row = F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)).alias("_row")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key, F.lit(1)), F.lit(64)).cast("int"))
+    marks = keys.groupBy(row).agg(F.bit_or(mark).alias("_marks"))
+    return frame.withColumn("_row", row).join(F.broadcast(marks), "_row").where(F.col("_marks").bitwiseAND(mark) != 0).drop("_row", "_marks")
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -160,11 +235,11 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
 
     def to_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = [shingles(t, words) for t in texts.to_pylist()]
+            sets = [shingles(t, words) for t in texts.cast(pa.binary()).to_pylist()]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate([np.zeros(0, np.uint64), *sets])))
 
-    sets = _only(docs, ids).join(ids, "id").select("node", F.arrow_udf(to_sets, "array<long>")("text").alias("grams"))
+    sets = _probably_in(docs, ids, "id").join(ids, "id").select("node", F.arrow_udf(to_sets, "array<long>")("text").alias("grams"))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     return (close.select("a", "b").join(side("a", sets), "a").join(side("b", sets), "b")
             .where(100 * both >= percent * (F.size("grams_a") + F.size("grams_b") - both)).select("a", "b").distinct())
@@ -205,20 +280,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     summaries = _stored(_summaries(docs, words), "summaries")
-    rows = summaries.where(F.col("sketch").isNotNull())
-    often = (summaries.where(F.col("sketch").isNull()).groupBy("node").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "node").limit(FREQUENT).toPandas()["node"].to_numpy(np.int64).view(np.uint64))
+    rows = summaries.where("kind = 0")
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
 
-    lists = _stored(_prefixes(docs.select("text"), words, percent, often), "lists")
+    lists = _stored(_prefixes(docs.select("text"), words, percent, Frequencies.read(summaries)), "lists")
     shared = lists.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    lists = _stored(lists.join(shared, "gram", "left_semi"), "shared-lists")
+    shared = shared.select("gram").checkpoint()
+    lists = _stored(_probably_in(lists, shared, "gram").join(shared, "gram", "left_semi"), "shared-lists")
 
-    # Every set with the central set of each of its lists: the one with fewest rare n-grams.
+    # Each list's central set is the one with fewest rare n-grams. Every set is first compared
+    # with the most central one that it meets.
     centres = lists.groupBy("gram").agg(F.min(F.struct("rare", "node", "n", "place")).alias("c")).select(
-        "gram", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.place").alias("centre_place"))
+        "gram", F.col("c.node").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.place").alias("centre_place"), F.col("c.rare").alias("centre_rare"))
     first = (lists.join(centres, "gram").where((F.col("node") != F.col("centre")) & _can_share(percent, "n", "place", "centre_n", "centre_place"))
-             .select(*_ordered(F.col("node"), F.col("centre"))).distinct().checkpoint())
+             .groupBy("node").agg(F.min(F.struct("centre_rare", "centre")).alias("c"))
+             .select(*_ordered(F.col("node"), F.col("c.centre"))).distinct().checkpoint())
     links = _linked(first, nodes, docs, words, percent).checkpoint()
 
     # What is left: sets of different groups, in blocks of lists that can still match.
