@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from paddock.session import scratch_dir
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-#: Longs in a set's sketch, and rows in the filter on keys.
-SKETCH, FILTER_ROWS = 8, 1 << 17
+#: Longs in a set's sketch, in the wider one of sets beyond a size, and rows in the filter on keys.
+SKETCH, WIDE_SKETCH, WIDE_FROM, FILTER_ROWS = 8, 64, 1000, 1 << 17
 #: Cells in the tables of frequent n-grams and words, how often a task must see one to
 #: report it, and how many n-grams a task counts at once.
 GRAM_CELLS, WORD_CELLS, NOTICED_GRAM, NOTICED_WORD, COUNTED_AT_ONCE = 1 << 22, 1 << 18, 4, 64, 2_000_000
@@ -86,26 +86,26 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def _sketch(own: np.ndarray) -> np.ndarray:
+def _sketch(own: np.ndarray, longs: int = SKETCH) -> np.ndarray:
     """Parity of the number of members per bit: sets differ in at least as many members
     as their sketches differ in bits."""
-    odd = np.bincount((own >> np.uint64(20)).astype(np.int64) & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
+    odd = np.bincount((own >> np.uint64(20)).astype(np.int64) & (64 * longs - 1), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: n (set size), node (hash of the set) and its sketch. Besides, rows
+    """Per document: n (set size), node (hash of the set) and its sketches. Besides, rows
     without a sketch say how often a task saw an n-gram (kind 1) or word (kind 2): the cell
     of its table in node and the count in n."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["kind", "id", "n", "node", "sketch"]
+        names = ["kind", "id", "n", "node", "sketch", "wide"]
         grams: list[np.ndarray] = []
         spoken = np.zeros(WORD_CELLS, np.int64)
 
         def counted(kind: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             size = len(cells)
             return pa.RecordBatch.from_arrays([pa.array(np.full(size, kind)), pa.nulls(size, pa.int64()), pa.array(counts), pa.array(cells.astype(np.int64)),
-                                               pa.nulls(size, pa.list_(pa.int64()))], names)
+                                               pa.nulls(size, pa.list_(pa.int64())), pa.nulls(size, pa.list_(pa.int64()))], names)
 
         def frequent_grams() -> pa.RecordBatch:
             seen = np.sort(np.concatenate(grams))
@@ -126,7 +126,9 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
                 spoken += np.bincount(np.concatenate(spoken_now).astype(np.int64), minlength=WORD_CELLS)
                 nodes = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64)
                 sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH), pa.array(np.concatenate([_sketch(s) for s in sets])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sets), np.int64)), ids[at:at + 1000], pa.array([len(s) for s in sets], pa.int64()), _signed(nodes), sketches], names)
+                wide = pa.array([_sketch(s, WIDE_SKETCH) if len(s) > WIDE_FROM else [] for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sets), np.int64)), ids[at:at + 1000], pa.array([len(s) for s in sets], pa.int64()),
+                                                  _signed(nodes), sketches, wide], names)
                 grams += sets
                 if sum(map(len, grams)) > COUNTED_AT_ONCE:
                     yield frequent_grams()
@@ -136,7 +138,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
         often = np.flatnonzero(spoken >= NOTICED_WORD)
         yield counted(2, often, spoken[often])
 
-    return docs.mapInArrow(summarise, "kind long, id long, n long, node long, sketch array<long>")
+    return docs.mapInArrow(summarise, "kind long, id long, n long, node long, sketch array<long>, wide array<long>")
 
 
 @dataclass
@@ -228,8 +230,9 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
         return frame.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in frame.columns if c != "node"])
 
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
+    wide = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, v: s + F.coalesce(v, F.lit(0)))
     close = (pairs.join(side("a", nodes), "a").join(side("b", nodes), "b")
-             .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+             .where((100 + percent) * F.greatest(apart, wide) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
              .select("a", "b", "id_a", "id_b")).checkpoint()
     ids = close.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("id_a").alias("id")), F.struct(F.col("b").alias("node"), F.col("id_b").alias("id")))).alias("x")).select("x.*").distinct()
 
@@ -281,7 +284,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     summaries = _stored(_summaries(docs, words), "summaries")
     rows = summaries.where("kind = 0")
-    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
 
     lists = _stored(_prefixes(docs.select("text"), words, percent, Frequencies.read(summaries)), "lists")
     shared = lists.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
