@@ -70,11 +70,6 @@ def with_audit(df: DataFrame, data_source: str, file_date: str, loaded_at: Colum
     })
 
 
-def move_column_last(df: DataFrame, name: str) -> DataFrame:
-    """Keep column order but put ``name`` (a partition column) last."""
-    return df.select(*[c for c in df.columns if c != name], name)
-
-
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns, in its order.
 

@@ -145,19 +145,23 @@ def load_all_deliveries(spark, archive_dir, data_source=DEFAULT_DATA_SOURCE) ->
     return load_all(lake, _source(spark, archive_dir), data_source)
 
 
-def rerun_after_failure(spark, archive_dir, stop_after: str = "race_results",
+def rerun_after_failure(spark, archive_dir, stop_after: str = "race_results", file_date: str | None = None,
                         data_source=DEFAULT_DATA_SOURCE) -> DataFrame:
-    """Stop the latest delivery's batch after ``stop_after``, re-run the whole
-    batch, and compare every table with an uninterrupted load."""
+    """Stop the batch of delivery ``file_date`` (the latest if None) after
+    ``stop_after``, re-run the whole batch and load what came later, and compare
+    every table with an uninterrupted load."""
     source = _source(spark, archive_dir)
-    *earlier, last = source.deliveries()
+    dates = source.deliveries()
+    last = file_date or dates[-1]
+    earlier, later = [d for d in dates if d < last], [d for d in dates if d > last]
     lake = new_lake(spark, "rerun")
     lake.create_layers()
     for file_date in earlier:
         Batch(lake, source, file_date, data_source).run()
     steps = BATCH_STEPS[: BATCH_STEPS.index(stop_after) + 1]
     Batch(lake, source, last, data_source).run(steps)
-    Batch(lake, source, last, data_source).run()
+    for date in [last, *later]:
+        Batch(lake, source, date, data_source).run()
     return compare_lakes(lake, loaded_lake(spark, archive_dir))
 
 
@@ -381,11 +385,14 @@ def validate_delivery(spark, archive_dir, file_date=None) -> DataFrame:
 
 
 def quarantine_bad_results(spark, archive_dir) -> DataFrame:
-    """Raw result rows that cannot be loaded, with the reason."""
-    source = _source(spark, archive_dir)
-    labelled = quality.quarantine_results(source.read_all("results"), source.read_all("races"),
-                                          source.read_all("drivers"), source.read_all("constructors"))
-    return quality.quarantined(labelled)
+    """Load every results delivery without the rows that cannot be placed, and
+    return the table that those rows went to, with the reason."""
+    source, lake = _source(spark, archive_dir), new_lake(spark, "quarantine")
+    lake.create_layers()
+    path = f"{lake.processed_root}/quarantined_results"
+    for file_date in source.deliveries():
+        quality.ingest_results_with_quarantine(lake, source, file_date, path)
+    return quality.read_quarantine(spark, path)
 
 
 def orphan_results(spark, archive_dir) -> DataFrame:
@@ -436,9 +443,3 @@ def approx_pit_duration_quantiles(spark, archive_dir) -> DataFrame:
     source = _source(spark, archive_dir)
     return approx.approx_pit_duration_quantiles(source.read_all("pit_stops"), source.read_all("results"),
                                                 _latest_raw(spark, archive_dir, "races"))
-
-
-def processed_view(spark, archive_dir, feed: str) -> DataFrame:
-    """A fact feed's processed contents computed from the raw archive (the rows
-    of each race's latest delivery), without a lake."""
-    return latest_delivery_rows(_source(spark, archive_dir).read_all(feed), "raceId")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import competition_rank, top_ranked
@@ -30,7 +30,8 @@ def standings(rows: DataFrame, keys: Sequence[str] = DRIVER_KEYS) -> DataFrame:
     """
     season, *_ = keys
     grouped = points_and_wins(rows.filter(F.col(season).isNotNull()), keys)
-    return competition_rank(grouped, ["total_points", "wins"], [season], "rank")
+    order = Window.partitionBy(season).orderBy(F.col("total_points").desc_nulls_last(), F.col("wins").desc())
+    return grouped.withColumn("rank", F.rank().over(order))
 
 
 def career_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

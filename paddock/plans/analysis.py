@@ -159,8 +159,8 @@ def cumulative_standings_by_round(race_results: DataFrame) -> DataFrame:
         F.sum(F.coalesce("race_points", F.lit(0.0))).over(running).alias("points_after"),
         F.count("race_points").over(running).alias("races_run"),
     )
-    ranked = competition_rank(totals, ["points_after"], ["race_year", "race_seq"], "rank_after")
-    return (ranked.join(race_ids, ["race_year", "race_seq"])
+    order = Window.partitionBy("race_year", "race_seq").orderBy(F.col("points_after").desc())
+    return (totals.withColumn("rank_after", F.rank().over(order)).join(race_ids, ["race_year", "race_seq"])
             .select("race_year", "race_seq", "race_id", "driver_name", "points_after", "races_run", "rank_after"))
 
 
@@ -187,19 +187,14 @@ def standings_drift(stored: DataFrame, fresh_rows: DataFrame) -> DataFrame:
     """Per season: stored vs freshly computed driver standings row counts, and the
     rows (seven columns, NULLs equal, as multisets) present on one side only."""
     fresh = standings(fresh_rows, DRIVER_KEYS).select(*DRIVER_STANDINGS_COLUMNS)
-    kept = stored.select(*DRIVER_STANDINGS_COLUMNS)
-    diff = kept.exceptAll(fresh).unionByName(fresh.exceptAll(kept))
-    counts = (kept.groupBy("race_year").agg(F.count(F.lit(1)).alias("stored_rows"))
-              .join(fresh.groupBy("race_year").agg(F.count(F.lit(1)).alias("fresh_rows")), "race_year", "full"))
-    differing = diff.groupBy("race_year").agg(F.count(F.lit(1)).alias("differing_rows"))
-    out = counts.join(differing, "race_year", "left")
-    return out.select(
-        "race_year",
-        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
-        F.coalesce("fresh_rows", F.lit(0)).alias("fresh_rows"),
-        F.coalesce("differing_rows", F.lit(0)).alias("differing_rows"),
-        (F.coalesce("differing_rows", F.lit(0)) > 0).alias("stale"),
-    )
+    sides = (stored.select(*DRIVER_STANDINGS_COLUMNS, F.lit(1).alias("stored"))
+             .unionByName(fresh.withColumn("stored", F.lit(0))))
+    rows = sides.groupBy(*DRIVER_STANDINGS_COLUMNS).agg(
+        F.sum("stored").alias("stored_rows"), F.sum(1 - F.col("stored")).alias("fresh_rows"))
+    return (rows.groupBy("race_year")
+            .agg(F.sum("stored_rows").alias("stored_rows"), F.sum("fresh_rows").alias("fresh_rows"),
+                 F.sum(F.abs(F.col("stored_rows") - F.col("fresh_rows"))).alias("differing_rows"))
+            .withColumn("stale", F.col("differing_rows") > 0))
 
 
 def reconcile_race_results(results: DataFrame, race_results: DataFrame) -> DataFrame:

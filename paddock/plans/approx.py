@@ -53,7 +53,8 @@ def approx_pit_duration_quantiles(raw_pit_stops: DataFrame, raw_results: DataFra
     """Per season and team: exact stop count, approximate median and 95th percentile."""
     races = _latest_races(raw_races_snapshot).select("raceId", "race_year")
     teams = (raw_results.filter(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
-             .groupBy("raceId", "driverId").agg(F.min("constructorId").alias("constructor_id")))
+             .groupBy("raceId", "driverId").agg(F.min("constructorId").alias("constructor_id"))
+             .filter(F.col("constructor_id").isNotNull()))
     stops = (raw_pit_stops.filter(F.col("milliseconds").isNotNull())
              .join(teams, ["raceId", "driverId"]).join(races, "raceId"))
     q = F.percentile_approx("milliseconds", [0.5, 0.95], QUANTILE_ACCURACY)

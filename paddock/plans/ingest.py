@@ -33,35 +33,3 @@ def ingest_feed(lake: Lake, source, feed_name: str, file_date: str, data_source:
     else:
         lake.write_snapshot(rows, feed.name)
     lake.register(feed.name)
-
-
-def ingest_circuits(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "circuits", file_date, data_source)
-
-
-def ingest_races(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "races", file_date, data_source)
-
-
-def ingest_constructors(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "constructors", file_date, data_source)
-
-
-def ingest_drivers(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "drivers", file_date, data_source)
-
-
-def ingest_results(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "results", file_date, data_source)
-
-
-def ingest_pit_stops(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "pit_stops", file_date, data_source)
-
-
-def ingest_lap_times(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "lap_times", file_date, data_source)
-
-
-def ingest_qualifying(lake: Lake, source, file_date: str, data_source: str = DEFAULT_DATA_SOURCE) -> None:
-    ingest_feed(lake, source, "qualifying", file_date, data_source)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,12 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever storage the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 @dataclass
 class Lake:
     """Two storage roots and the database names they are registered under."""
@@ -81,22 +87,20 @@ class Lake:
 
     # ----- reads ----------------------------------------------------------
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
     def exists(self, table: str) -> bool:
-        return self._fs_exists(self.path(table))
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        """A stored table read by path with its declared schema (empty if never written).
+        """A stored table read by path with its declared schema.
 
+        A fact or presentation table that was never written is empty. A missing
+        dimension is an error: joins with an empty one would drop every row.
         Partition values come back from directory names; a NULL key reads back as NULL.
         """
         schema = self.schema(table)
         if not self.exists(table):
+            if table in DIMENSIONS:
+                raise FileNotFoundError(f"{table} has not been loaded at {self.path(table)}")
             return self.spark.createDataFrame([], schema)
         if self._registered(table):
             # The catalog keeps the partition list and caches file listings, so
@@ -123,20 +127,37 @@ class Lake:
         """
         part = self.partition(table)
         out = self._cluster(conform(df, self.schema(table)), part)
-        (out.write.mode("overwrite")
+        written = Observation()
+        (out.observe(written, F.collect_set(part).alias("keys"), F.count_if(F.col(part).isNull()).alias("without_key"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(table)))
-        self._after_write(table)
+        if self._registered(table):
+            self._add_partitions(table, part, written.get["keys"] + [None] * bool(written.get["without_key"]))
+        else:
+            self.spark.catalog.refreshByPath(self.path(table))
+
+    def _add_partitions(self, table: str, part: str, keys: list, at_once: int = 500) -> None:
+        """Tell the catalog about the partitions just written, without listing the others."""
+        for i in range(0, len(keys), at_once):
+            specs = " ".join(f"PARTITION (`{part}` = {'NULL' if key is None else int(key)})" for key in keys[i:i + at_once])
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def replace_table(self, df: DataFrame, table: str) -> None:
-        """Replace a whole table, partitioned or not, with ``df``."""
+        """Replace a whole table, partitioned or not, with ``df``, whatever overwrite
+        mode the session has."""
         part = self.partition(table)
         out = conform(df, self.schema(table))
         if part is None:
             out.write.mode("overwrite").parquet(self.path(table))
         else:
-            self._cluster(out, part).write.mode("overwrite").partitionBy(part).parquet(self.path(table))
+            (self._cluster(out, part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(part).parquet(self.path(table)))
+            if self._registered(table):
+                self.spark.sql(f"DROP TABLE {self.qualified(table)}")  # external: its partitions go, its files stay
+                self.register(table)
         self._after_write(table)
 
     def _after_write(self, table: str) -> None:
@@ -147,15 +168,13 @@ class Lake:
             self.spark.catalog.refreshByPath(self.path(table))
 
     def _cluster(self, df: DataFrame, part: str) -> DataFrame:
-        """Hash-cluster rows on the partition column before a partitioned write.
+        """Bring the rows of each partition value together before a partitioned write.
 
-        Each partition value then lands in exactly one writer task, so every
-        partition directory gets one file per write instead of one per input
-        split. The writer count is the session's shuffle partition count, set
-        explicitly so that small loads still write their partitions in parallel.
+        Small partitions then get one file per write instead of one per input
+        split, while adaptive execution splits a value with very many rows over
+        several writer tasks.
         """
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(writers, part)
+        return df.hint("rebalance", F.col(part))
 
     def reset(self) -> None:
         """Empty every stored table of both layers (each becomes a table with no rows)."""

@@ -229,7 +229,7 @@ def ingest_results_with_quarantine(lake, source, file_date: str, quarantine_path
                                    data_source: str = " ") -> None:
     """Load one results delivery, keeping rows that cannot be placed out of the lake.
 
-    Quarantined rows (with their reason) replace that delivery's partition of the
+    Quarantined rows (with their reason) replace that delivery's folder of the
     quarantine table at ``quarantine_path``; the remaining rows replace their
     races in the processed results table.
     """
@@ -239,8 +239,18 @@ def ingest_results_with_quarantine(lake, source, file_date: str, quarantine_path
     labelled = quarantine_results(source.read("results", file_date), source.read("races", file_date),
                                   source.read("drivers", file_date), source.read("constructors", file_date))
     bad = quarantined(labelled)
-    (bad.repartition("file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_date").parquet(quarantine_path))
+    # Written to the delivery's own folder, so that a clean re-run empties it.
+    bad.drop("file_date").write.mode("overwrite").parquet(f"{quarantine_path}/file_date={file_date}")
     passing = labelled.filter(F.col("reason").isNull()).drop("reason")
     lake.replace_partitions(conform_delivery(passing, FEEDS["results"], file_date, data_source), "results")
     lake.register("results")
+
+
+QUARANTINE_SCHEMA = ("raceId bigint, driverId bigint, constructorId bigint, positionOrder int, reason string, "
+                     "file_date string")
+
+
+def read_quarantine(spark, quarantine_path: str) -> DataFrame:
+    """The quarantine table of all deliveries."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
+        "raceId", "driverId", "constructorId", "positionOrder", "file_date", "reason")

@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.sources.feeds import DIMENSIONS, FEEDS, Feed
+from paddock.sources.feeds import FEEDS, Feed
 
 FILE_DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -41,10 +41,18 @@ class DeliveryFolders:
     def read(self, feed: Feed | str, file_date: str) -> DataFrame:
         feed = FEEDS[feed] if isinstance(feed, str) else feed
         path = f"{self.root}/{check_file_date(file_date)}/{feed.path}"
+        if feed.is_fact and not self._holds(path):
+            return self.spark.createDataFrame([], feed.raw_schema).withColumn("file_date", F.lit(file_date))
         reader = self.spark.read.schema(feed.raw_schema).options(**feed.options)
         df = reader.csv(path) if feed.fmt == "csv" else reader.json(path)
         return df.withColumn("file_date", F.lit(file_date))
 
+    def _holds(self, path: str) -> bool:
+        """Whether any file matches; a delivery may come without some fact files."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return bool(found)
+
     def read_all(self, feed: Feed | str) -> DataFrame:
         """Every delivery of one feed, with its folder name as ``file_date``."""
         feed = FEEDS[feed] if isinstance(feed, str) else feed
@@ -85,15 +93,14 @@ class ArchiveTables:
         return self.read_all(feed).filter(F.col("file_date") == F.lit(check_file_date(file_date)))
 
     def deliveries(self) -> list[str]:
-        """Distinct delivery dates, ascending.
+        """Distinct delivery dates of all feeds, ascending.
 
-        Every delivery carries a full snapshot of each dimension feed, so the
-        dimension feeds (small, and for circuits and constructors of fixed size)
-        name all deliveries. The result has one row per delivery, so bringing
-        it to the Spark driver is bounded whatever the data size.
+        A delivery may bring only some feeds, so every feed is asked; the scans
+        read one column. The result has one row per delivery, so bringing it to
+        the Spark driver is bounded whatever the data size.
         """
         dates = None
-        for feed in (FEEDS[name] for name in DIMENSIONS):
+        for feed in FEEDS.values():
             d = self.spark.read.parquet(self.path(feed)).select("file_date").distinct()
             dates = d if dates is None else dates.union(d)
         rows = dates.distinct().collect()

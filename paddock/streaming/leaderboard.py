@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.plans.lake import path_exists
 from paddock.streaming.deliveries import read_landed
 
 LEADERBOARD_SCHEMA = "race_id bigint, driver_id bigint, last_lap int, position int, laps_seen bigint, elapsed_ms bigint"
@@ -74,17 +75,16 @@ def merge_into(path: str, spark: SparkSession):
     write never reads the files it replaces.
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = leaderboard_rows(changed)
-        try:
-            stored = spark.read.schema(LEADERBOARD_SCHEMA).parquet(path)
-        except Exception:
-            stored = spark.createDataFrame([], LEADERBOARD_SCHEMA)
+        rows = leaderboard_rows(changed).persist()
+        stored = (spark.read.schema(LEADERBOARD_SCHEMA).parquet(path) if path_exists(spark, path)
+                  else spark.createDataFrame([], LEADERBOARD_SCHEMA))
         races = rows.select("race_id").distinct()
         kept = (stored.join(races, "race_id", "left_semi")
                 .join(rows.select("race_id", "driver_id"), ["race_id", "driver_id"], "left_anti"))
         merged = kept.unionByName(rows).checkpoint(eager=True)
         (merged.repartition("race_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("race_id").parquet(path))
+        rows.unpersist()
 
     return handle
 

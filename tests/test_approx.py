@@ -52,7 +52,8 @@ def test_pit_duration_quantiles(spark, data_dir, archive):
     groups = {}
     for year, team, ms in _con(path).execute("""
         WITH t AS (SELECT raceId, driverId, min(constructorId) AS c FROM raw_results
-                   WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL)
+                   WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL
+                   HAVING min(constructorId) IS NOT NULL)
         SELECT r.year, t.c, p.milliseconds FROM raw_pit_stops p
         JOIN t ON t.raceId = p.raceId AND t.driverId = p.driverId
         JOIN raw_races r ON r.raceId = p.raceId AND r.file_date = (SELECT max(file_date) FROM raw_races)

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans.lake import Lake
@@ -44,3 +45,37 @@ def test_registered_table_sees_partitions(spark, scratch):
     assert spark.sql(f"SELECT count(*) AS n FROM {lake.qualified('lap_times')}").first().n == 3
     counts = {(r.layer, r.table_name): r.row_count for r in lake.registered_counts().collect()}
     assert counts == {("processed", "lap_times"): 3}
+
+
+def test_reset_empties_a_filled_lake_in_both_overwrite_modes(spark, scratch):
+    for mode in ("static", "dynamic"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            lake = _lake(spark, f"{scratch}/{mode}")
+            lake.create_layers()
+            lake.replace_partitions(_laps(spark, [(1, 1, 1), (None, 1, 1)], "2021-03-21"), "lap_times")
+            lake.register("lap_times")
+            assert lake.read("lap_times").count() == 2
+            lake.reset()
+            assert lake.read("lap_times").count() == 0
+            lake.replace_partitions(_laps(spark, [(2, 1, 1), (None, 1, 1)], "2021-03-28"), "lap_times")
+            assert lake.read("lap_times").count() == 2
+        finally:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_missing_dimension_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        _lake(spark, scratch).read("drivers")
+
+
+def test_default_database_follows_the_layer(spark, scratch):
+    lake, before = _lake(spark, scratch), spark.catalog.currentDatabase()
+    lake.create_layers()
+    lake.replace_partitions(_laps(spark, [(1, 1, 1)], "2021-03-21"), "lap_times")
+    lake.register("lap_times")
+    try:
+        lake.use_layer("processed")
+        assert spark.sql("SELECT count(*) AS n FROM lap_times").first().n == 1
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -44,3 +44,13 @@ def test_leaderboard_stream_matches_batch(spark, scratch):
     car = {(r.race_id, r.driver_id): r for r in got}
     assert (car[(1, 1)].last_lap, car[(1, 1)].position, car[(1, 1)].laps_seen) == (2, 2, 2)
     assert car[(2, 7)].elapsed_ms == 90000 and car[(2, 8)].position is None
+
+
+def test_delivery_in_two_files_over_two_triggers_keeps_all_rows(spark, scratch):
+    tag = uuid.uuid4().hex[:8]
+    lake = Lake(spark, f"{scratch}/processed", f"{scratch}/presentation", f"p_{tag}", f"q_{tag}")
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    for i, part in enumerate([FIRST[:1], FIRST[1:]]):
+        spark.createDataFrame(part, LANDED).write.parquet(f"{landing}/d={i}")
+        start_fact_stream(spark, lake, "lap_times", landing, checkpoint).awaitTermination()
+    assert lake.read("lap_times").count() == 5
