@@ -70,7 +70,7 @@ def encode(text: Column, model_file: str) -> Column:
         prefix = " " if model.dummy_prefix else ""
         per_word = _word_ids(model_file)
         words = re.compile(WORD).findall
-        for texts in batches:
+        for texts in (batch[at:at + 1000] for batch in batches for at in range(0, len(batch), 1000)):
             coded = [
                 b"" if not text else
                 b"".join(map(per_word.__getitem__, words(prefix + text))) if model.by_word else
@@ -90,7 +90,7 @@ def decode(ids: Column, model_file: str) -> Column:
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model(model_file)
         pieces = decoding_table(model)
-        for arrays in batches:
+        for arrays in (batch[at:at + 1000] for batch in batches for at in range(0, len(batch), 1000)):
             flat, ends = arrays.flatten().to_numpy(zero_copy_only=False), np.cumsum([n or 0 for n in arrays.value_lengths().to_pylist()])
             starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
             out = []

@@ -32,7 +32,7 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 SKETCH, WIDE_SKETCH, WIDE_FROM, FILTER_ROWS = 8, 64, 1000, 1 << 17
 #: Cells in the tables of frequent n-grams and words, how often a task must see one to
 #: report it, and how many n-grams a task counts at once.
-GRAM_CELLS, WORD_CELLS, NOTICED_GRAM, NOTICED_WORD, COUNTED_AT_ONCE = 1 << 22, 1 << 18, 4, 64, 2_000_000
+GRAM_CELLS, WORD_CELLS, NOTICED_GRAM, NOTICED_WORD, COUNTED_AT_ONCE = 1 << 22, 1 << 18, 4, 64, 1_000_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = np.random.default_rng(17).integers(0, 1 << 64, 256, np.uint64) * ~_SPACE
@@ -115,10 +115,10 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
             return counted(1, seen[first[often]] % np.uint64(GRAM_CELLS), counts[often])
 
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).cast(pa.binary()).to_pylist()
-            for at in range(0, len(texts), 1000):
+            ids = batch.column(0)
+            for at in range(0, len(ids), 1000):
                 sets, spoken_now = [], []
-                for text in texts[at:at + 1000]:
+                for text in batch.column(1)[at:at + 1000].cast(pa.binary()).to_pylist():
                     hashes = word_hashes(text)
                     spoken_now.append(hashes % np.uint64(WORD_CELLS))
                     found = np.sort(_grams(hashes, words))
@@ -177,10 +177,9 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: Frequencie
     def list_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary()).to_pylist()
-            for at in range(0, len(texts), 1000):
+            for at in range(0, batch.num_rows, 1000):
                 parts = []
-                for hashes in map(word_hashes, texts[at:at + 1000]):
+                for hashes in map(word_hashes, batch.column(0)[at:at + 1000].cast(pa.binary()).to_pylist()):
                     if not len(hashes):
                         continue
                     grams = _grams(hashes, words)
@@ -238,9 +237,10 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, per
 
     def to_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            sets = [shingles(t, words) for t in texts.cast(pa.binary()).to_pylist()]
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate([np.zeros(0, np.uint64), *sets])))
+            for at in range(0, len(texts), 200):
+                sets = [shingles(t, words) for t in texts[at:at + 200].cast(pa.binary()).to_pylist()]
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(sets)))
 
     sets = _probably_in(docs, ids, "id").join(ids, "id").select("node", F.arrow_udf(to_sets, "array<long>")("text").alias("grams"))
     both = F.size(F.array_intersect("grams_a", "grams_b"))

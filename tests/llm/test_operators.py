@@ -43,7 +43,7 @@ PERSONAL = ("Write to ann.lee@mail.example.com or call +1 (234) 555-7975. From 5
 
 
 def test_personal_data_patterns_and_repeats(spark):
-    field = personal_data.learn_field([personal_data.text_nodes(t, personal_data.pattern_spans(t)) for t in [PERSONAL.split(" Again")[0], "version 2.0 of 1999"] * 50])
+    field = personal_data.learn_field([personal_data.text_nodes(t, personal_data.pattern_spans(t)) for t in [PERSONAL.split(" Again")[0], "Call +1 (234) 555-7975, yes, +1 (234) 555-7975.", "version 2.0 of 1999"] * 50])
     rows = spark.createDataFrame([(0, PERSONAL), (1, None), (2, ""), (3, PERSONAL)], "doc_id int, text string")
     found = rows.select("text", personal_data.personal_spans(rows.text, field).alias("spans"), personal_data.redacted(rows.text, field).alias("hidden")).collect()
     base = [(s.kind, PERSONAL[s.start:s.end]) for s in found[0].spans if s.base]
