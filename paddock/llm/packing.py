@@ -19,7 +19,6 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from paddock.llm.pieces import WordCache
+from paddock.llm.pieces import WordCache, kept_cache
 
 CAPACITY = 2048
 PIECE_TYPE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -71,12 +70,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> _WordIds:
-    """One cache per process and file."""
-    return _WordIds(tokenizer_file)
-
-
 def token_pieces(text: Column, tokenizer_file: str, end_id: int = 0, capacity: int = CAPACITY) -> Column:
     """The pieces of each document: its ids followed by ``end_id``, cut every
     ``capacity`` tokens, with the CRC-32 of each piece's little-endian 32-bit ids.
@@ -87,7 +80,7 @@ def token_pieces(text: Column, tokenizer_file: str, end_id: int = 0, capacity: i
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        per_word = _word_ids(tokenizer_file)
+        per_word = kept_cache(f"packing {tokenizer_file}", lambda: _WordIds(tokenizer_file))
         for texts in batches:
             offsets, pieces, starts, lengths, sums = [0], [], [], [], []
             for text in texts.to_pylist():

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import SPACE, WORD, PieceModel, WordCache, load_model
+from paddock.llm.pieces import SPACE, WORD, PieceModel, WordCache, kept_cache, load_model
 
 
 def stream_ids(model: PieceModel, text: str) -> Iterator[int]:
@@ -121,10 +121,6 @@ def _packed(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<i4").tobytes()
 
 
-_IDS: dict[str, WordCache] = {}
-
-
 def _word_ids(model_file: str) -> WordCache:
-    """The process's cache for one model, kept from task to task."""
     model = load_model(model_file)
-    return _IDS.setdefault(model_file, WordCache(lambda word: _packed(stream_ids(model, word))))
+    return kept_cache(f"ids {model_file}", lambda: WordCache(lambda word: _packed(stream_ids(model, word))))

@@ -13,8 +13,7 @@ those matches. Which piece wins at a position follows the tokenizer's own rules:
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -173,6 +172,15 @@ class WordCache(dict):
         return value
 
 
-def default_model_file() -> str:
-    """The merge vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+_KEPT: dict[str, WordCache] = {}
+
+
+def kept_cache(name: str, build: Callable[[], WordCache]) -> WordCache:
+    """The process's cache of that name, kept from task to task. There is one at a time:
+    a worker that turns to another operator lets go of the words of the last one."""
+    if name not in _KEPT:
+        for other in _KEPT.values():
+            other.clear()
+        _KEPT.clear()
+        _KEPT[name] = build()
+    return _KEPT[name]

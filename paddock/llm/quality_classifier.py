@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import WordCache
+from paddock.llm.pieces import WordCache, kept_cache
 
 BUCKETS, SIZE, MARKS = 1 << 14, 32, 2
 REPEATED = 1
@@ -32,12 +32,19 @@ def _bucket(token: str) -> int:
     return 2 + xxhash.xxh32_intdigest(token.encode("utf-8", "replace")) % (BUCKETS - 2)
 
 
-def _tokens(word: str) -> tuple[int, int]:
-    """Buckets of a word and of its shape."""
-    shape = word
+def _shape(word: str) -> str:
+    """A word's runs of letters, capitals, digits and signs."""
+    letters = word.rstrip(".,")
+    if letters.isalpha():
+        return ("A" if letters.isupper() else "a") + word[len(letters):][:1]
     for run, sign in _RUNS:
-        shape = run.sub(sign, shape)
-    return _bucket(word), _bucket("\x00" + shape[:12])
+        word = run.sub(sign, word)
+    return word[:12]
+
+
+def _tokens(word: str) -> int:
+    """Buckets of a word and of its shape, in one number."""
+    return _bucket(word) * BUCKETS + _bucket("\x00" + _shape(word))
 
 
 def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
@@ -46,18 +53,19 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(0, SIZE, (BUCKETS, MARKS)), rng.choice([-1.0, 1.0], (BUCKETS, MARKS))
 
 
+def _word_cache() -> WordCache:
+    return kept_cache("quality", lambda: WordCache(_tokens, 1_000_000))
+
+
 def _token_rows(text: str | None, cache: WordCache) -> np.ndarray:
     """(words, 2) buckets of a text; empty for NULL."""
     words = (text or "").split()
-    rows = np.array([cache[w] for w in words], np.int64).reshape(-1, 2)
-    codes = np.fromiter(map(hash, words), np.int64, len(words))
+    codes = np.fromiter(map(cache.__getitem__, words), np.int64, len(words))
+    rows = np.stack([codes // BUCKETS, codes % BUCKETS], 1)
     rows[1:][codes[1:] == codes[:-1]] = REPEATED
     return rows
 
 
-_CACHE = WordCache(_tokens, 500_000)
-
-
 def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Context vectors of all buckets over every text of ``docs``, scaled to length 1.
 
@@ -68,12 +76,13 @@ def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = _index_vectors()
+        cache = _word_cache()
         table = np.zeros(BUCKETS * SIZE)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for at in range(0, len(texts), 500):
                 gap = np.zeros((1, 2), np.int64)
-                rows = np.concatenate([part for t in texts[at:at + 500] for part in (_token_rows(t, _CACHE), gap)])
+                rows = np.concatenate([part for t in texts[at:at + 500] for part in (_token_rows(t, cache), gap)])
                 for column in rows.T:
                     for own, near in ((column[1:], column[:-1]), (column[:-1], column[1:])):
                         both = (own > 0) & (near > 0)
@@ -95,7 +104,7 @@ def context_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 def _pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
     """Mean vector of the words, mean vector of the shapes, and the log of the length."""
-    rows = _token_rows(text, _CACHE)
+    rows = _token_rows(text, _word_cache())
     if not len(rows):
         return np.zeros(2 * SIZE + 1, np.float32)
     return np.concatenate([vectors[rows[:, 0]].mean(0), vectors[rows[:, 1]].mean(0), [np.log1p(len(rows)) / 10]]).astype(np.float32)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import WORD, PieceModel, WordCache, load_model
+from paddock.llm.pieces import WORD, PieceModel, WordCache, kept_cache, load_model
 
 
 def count_pieces(model: PieceModel, text: str) -> int:
@@ -59,10 +59,6 @@ def token_count(text: Column, model_file: str) -> Column:
     return F.arrow_udf(count, "long")(text)
 
 
-_COUNTS: dict[str, WordCache] = {}
-
-
 def _word_counts(model_file: str) -> WordCache:
-    """The process's cache for one model, kept from task to task."""
     model = load_model(model_file)
-    return _COUNTS.setdefault(model_file, WordCache(lambda word: count_pieces(model, word)))
+    return kept_cache(f"counts {model_file}", lambda: WordCache(lambda word: count_pieces(model, word)))
