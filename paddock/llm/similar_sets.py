@@ -303,12 +303,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     # What is left: sets of different groups, in blocks of lists that can still match.
     grouped = lists.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = grouped.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = grouped.join(mixed, "gram", "left_semi").select("gram", "node", "n", "place", "root").distinct().checkpoint()
+    folded = [F.col("sketch")[i].bitwiseXOR(F.col("sketch")[i + SKETCH // 2]).alias(f"s{i}") for i in range(SKETCH // 2)]
+    left = (grouped.join(mixed, "gram", "left_semi").select("gram", "node", "n", "place", "root").distinct()
+            .join(nodes.select("node", *folded), "node").checkpoint())
     blocks = left.select("gram", "n", "place").distinct()
     others = blocks.select("gram", F.col("n").alias("n_b"), F.col("place").alias("place_b"))
     matching = blocks.join(others, "gram").where((F.struct("n", "place") <= F.struct("n_b", "place_b")) & _can_share(percent, "n", "place", "n_b", "place_b"))
-    right = left.select("gram", F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"), F.col("root").alias("root_b"))
-    second = (left.join(matching, ["gram", "n", "place"]).join(right, ["gram", "n_b", "place_b"]).where("root != root_b")
+    right = left.select("gram", F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"), F.col("root").alias("root_b"),
+                        *[F.col(f"s{i}").alias(f"s{i}_b") for i in range(SKETCH // 2)])
+    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(SKETCH // 2)), F.lit(0))
+    second = (left.join(matching, ["gram", "n", "place"]).join(right, ["gram", "n_b", "place_b"])
+              .where((F.col("root") != F.col("root_b")) & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("n_b"))))
               .select(*_ordered(F.col("node"), F.col("node_b"))).distinct().join(first, ["a", "b"], "left_anti"))
     links = links.union(_linked(second, nodes, docs, words, percent)).checkpoint()
 
