@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.pieces import forget_words
+
 UNDETERMINED = "und"
 HIDDEN = 16
 #: Longer words are read in windows of so many bytes.
@@ -181,6 +183,7 @@ def identify(text: Column, model: LanguageModel, most_words: int = 500_000) -> C
     NULL texts and texts without a letter give ``und`` with score 0.
     """
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_words()
         rows, totals = _WordRows(), np.zeros((0, len(model.languages) + 1), np.float32)
         for texts in batches:
             if len(rows) > most_words:

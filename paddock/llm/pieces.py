@@ -179,8 +179,13 @@ def kept_cache(name: str, build: Callable[[], WordCache]) -> WordCache:
     """The process's cache of that name, kept from task to task. There is one at a time:
     a worker that turns to another operator lets go of the words of the last one."""
     if name not in _KEPT:
-        for other in _KEPT.values():
-            other.clear()
-        _KEPT.clear()
+        forget_words()
         _KEPT[name] = build()
     return _KEPT[name]
+
+
+def forget_words() -> None:
+    """Let go of the words that the process keeps, for operators that need none."""
+    for cache in _KEPT.values():
+        cache.clear()
+    _KEPT.clear()

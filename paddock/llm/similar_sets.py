@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.pieces import forget_words
 from paddock.session import scratch_dir
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -99,6 +100,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     of its table in node and the count in n."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["kind", "id", "n", "node", "sketch", "wide"]
+        forget_words()
         grams: list[np.ndarray] = []
         spoken = np.zeros(WORD_CELLS, np.int64)
 
