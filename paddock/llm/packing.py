@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from paddock.llm.pieces import WordCache, kept_cache
+from paddock.llm.pieces import WordCache, in_slices, kept_cache
 
 CAPACITY = 2048
 PIECE_TYPE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -83,7 +83,7 @@ def token_pieces(text: Column, tokenizer_file: str, end_id: int = 0, capacity: i
         per_word = kept_cache(f"packing {tokenizer_file}", lambda: _WordIds(tokenizer_file))
         for texts in batches:
             offsets, pieces, starts, lengths, sums = [0], [], [], [], []
-            for text in texts.to_pylist():
+            for text in in_slices(texts):
                 ids = b"".join(map(per_word.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
                 for number, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]

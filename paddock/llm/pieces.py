@@ -13,11 +13,13 @@ those matches. Which piece wins at a position follows the tokenizer's own rules:
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
@@ -185,7 +187,18 @@ def kept_cache(name: str, build: Callable[[], WordCache]) -> WordCache:
 
 
 def forget_words() -> None:
-    """Let go of the words that the process keeps, for operators that need none."""
+    """Let go of the words that the process keeps, for operators that need none, and
+    return the memory to the system: workers live on from one operator to the next."""
     for cache in _KEPT.values():
         cache.clear()
     _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def in_slices(texts: pa.Array, size: int = 500) -> Iterator[str | None]:
+    """The texts of an Arrow batch one by one, with few of them copied at a time."""
+    for at in range(0, len(texts), size):
+        yield from texts[at:at + size].to_pylist()

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import WordCache, kept_cache
+from paddock.llm.pieces import WordCache, in_slices, kept_cache
 
 BUCKETS, SIZE, MARKS = 1 << 14, 32, 2
 REPEATED = 1
@@ -114,7 +114,7 @@ def document_vector(text: Column, vectors: np.ndarray) -> Column:
     """The pooled vector of each whole text, as an array of floats."""
     def pool(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([_pooled(t, vectors) for t in texts.to_pylist()], pa.list_(pa.float32()))
+            yield pa.array([_pooled(t, vectors) for t in in_slices(texts)], pa.list_(pa.float32()))
 
     return F.arrow_udf(pool, "array<float>")(text)
 
@@ -188,7 +188,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
     get the score of a text without words."""
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            pooled = np.array([_pooled(t, model.vectors) for t in texts.to_pylist()], float).reshape(-1, 2 * SIZE + 1)
+            pooled = np.array([_pooled(t, model.vectors) for t in in_slices(texts)], float).reshape(-1, 2 * SIZE + 1)
             yield pa.array(model.probability(pooled), pa.float64())
 
     return F.arrow_udf(score, "double")(text)
