@@ -10,7 +10,7 @@ RACE_START_PATTERN = "yyyy-MM-dd HH:mm:ss XXX"
 ISO_DATE_PATTERN = "yyyy-MM-dd"
 
 # A lap or session time 'm:ss.fff': minutes, two-digit seconds below 60, milliseconds.
-LAP_TIME_REGEX = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME_REGEX = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 # A pit stop duration: 'ss.fff' (one or two second digits) or 'm:ss.fff'; seconds below 60.
 DURATION_REGEX = r"^(?:([0-9]+):([0-5][0-9])|([0-5]?[0-9]))\.([0-9]{3})$"
 

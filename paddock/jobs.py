@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_delivery_rows, report_join_per_delivery, reporting_as_of
-from paddock.plans import analysis, approx, careers, laps, pits, quality
+from paddock.plans import analysis, approx, careers, laps, pace, pits, quality, scoring
 from paddock.plans.ingest import DEFAULT_DATA_SOURCE, ingest_feed
 from paddock.plans.lake import Lake
-from paddock.plans.pipeline import BATCH_STEPS, Batch, compare_lakes, load_all_deliveries as load_all
+from paddock.plans.pipeline import BATCH_STEPS, Batch, compare_lakes, delivered_facts, load_all_deliveries as load_all
 from paddock.plans.pipeline import run_batch as run_one_batch
 from paddock.plans.reporting import rebuild_race_results
 from paddock.session import scratch_dir
@@ -165,6 +165,21 @@ def rerun_after_failure(spark, archive_dir, stop_after: str = "race_results", fi
     return compare_lakes(lake, loaded_lake(spark, archive_dir))
 
 
+def run_incomplete_delivery(spark, archive_dir, file_date: str = "2021-04-18", data_source=DEFAULT_DATA_SOURCE) -> DataFrame:
+    """Run the weekly batch for a delivery that may lack fact files, after all earlier
+    ones, and report what it brought per fact feed and what its table then holds."""
+    source, lake = _source(spark, archive_dir), new_lake(spark, "incomplete")
+    for date in [d for d in source.deliveries() if d < file_date] + [file_date]:
+        run_one_batch(lake, source, date, data_source)
+    return delivered_facts(lake, source, file_date)
+
+
+def sql_analysis_session(spark, archive_dir) -> DataFrame:
+    """Make the loaded reporting tables and both dominance rankings usable by bare
+    name in this session's SQL, and count the rows of each."""
+    return analysis.open_sql_session(loaded_lake(spark, archive_dir))
+
+
 # ----- reporting layer -------------------------------------------------------------
 
 def race_results(spark, archive_dir) -> DataFrame:
@@ -328,6 +343,38 @@ def points_streaks(spark, archive_dir) -> DataFrame:
     return careers.points_streaks(_processed(spark, archive_dir, "results"), dates)
 
 
+def constructor_reliability_by_circuit(spark, archive_dir) -> DataFrame:
+    return careers.constructor_reliability_by_circuit(_processed(spark, archive_dir, "results"),
+                                                      _processed(spark, archive_dir, "races"))
+
+
+def retirement_causes(spark, archive_dir) -> DataFrame:
+    """Unclassified entries per season and cause, from the raw feeds: the status
+    texts come with each delivery but are not part of the lake."""
+    results = _source(spark, archive_dir).read_all("results").filter(F.col("raceId").isNotNull())
+    status = spark.read.parquet(f"{archive_dir}/raw_status.parquet")
+    return careers.retirement_causes(latest_delivery_rows(results), _latest_raw(spark, archive_dir, "races"),
+                                     latest_snapshot(status))
+
+
+def standings_rescored(spark, archive_dir, scale=scoring.MODERN_SCALE) -> DataFrame:
+    """Season standings as awarded and under one points scale."""
+    return scoring.standings_rescored(_processed(spark, archive_dir, "results"), _processed(spark, archive_dir, "races"), scale)
+
+
+def driver_dominance_network(spark, archive_dir) -> DataFrame:
+    """Drivers of all eras, scored by whom they beat."""
+    return scoring.driver_dominance_network(_processed(spark, archive_dir, "results"))
+
+
+def qualifying_vs_race_pace(spark, archive_dir) -> DataFrame:
+    return pace.qualifying_vs_race_pace(*[_processed(spark, archive_dir, t) for t in ("qualifying", "lap_times", "results")])
+
+
+def stint_pace(spark, archive_dir) -> DataFrame:
+    return pace.stint_pace(_processed(spark, archive_dir, "lap_times"), _processed(spark, archive_dir, "pit_stops"))
+
+
 def qualifying_gap_to_pole(spark, archive_dir) -> DataFrame:
     return careers.qualifying_gap_to_pole(_processed(spark, archive_dir, "qualifying"))
 

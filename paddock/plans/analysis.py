@@ -1,6 +1,6 @@
 """Analyses of the reporting layer: race_results and the stored standings.
 
-Every function takes DataFrames and returns a DataFrame; none reads storage.
+The functions take DataFrames and return a DataFrame; only ``open_sql_session`` reads a lake.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.ranking import competition_rank
 from paddock.operators.standings import DRIVER_KEYS, dominance, dominance_by_year, standings
+from paddock.plans.lake import PRESENTATION, PRESENTATION_TABLES, Lake
 
 DRIVER_STANDINGS_COLUMNS = ["driver_nationality", "driver_name", "team", "total_points", "wins", "rank",
                             "race_year"]
@@ -57,6 +58,20 @@ def dominant_teams_by_year(race_results: DataFrame, top: int = 10, more_than: in
     return dominance_by_year(race_results, "team", top, more_than)
 
 
+def open_sql_session(lake: Lake) -> DataFrame:
+    """Make the presentation layer the session's default database and name both
+    dominance rankings as views over race_results. Returns name, kind and row_count
+    of everything that SQL then reaches by bare name."""
+    lake.create_layers()
+    lake.use_layer(PRESENTATION)
+    race_results = lake.read("race_results")
+    register_view(dominant_drivers(race_results), "dominant_drivers")
+    register_view(dominant_teams(race_results), "dominant_teams")
+    kinds = {name: "table" for name in PRESENTATION_TABLES} | {"dominant_drivers": "view", "dominant_teams": "view"}
+    return lake.spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS row_count FROM {name}" for name, kind in kinds.items()))
+
+
 def season_champions(driver_standings: DataFrame) -> DataFrame:
     """Every season's rank-1 driver standings rows, tied leaders included."""
     return (driver_standings.filter(F.col("rank") == 1)

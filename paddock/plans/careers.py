@@ -131,6 +131,36 @@ def retirement_rates(results: DataFrame, races: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("unclassified") / F.col("entries")))
 
 
+def constructor_reliability_by_circuit(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit and team: entries, how many ended unclassified and their share,
+    beside the team's share at all circuits; ``excess`` is above 0 where the circuit
+    is harder on the team than usual."""
+    circuits = races.filter(F.col("circuit_id").isNotNull()).select("race_id", "circuit_id").dropDuplicates(["race_id"])
+    rows = distinct_rows(results).filter(F.col("constructor_id").isNotNull()).join(circuits, "race_id")
+    counts = rows.groupBy("circuit_id", "constructor_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col("position").isNull()).alias("unclassified"))
+    team = Window.partitionBy("constructor_id")  # one row per circuit
+    return (counts.withColumn("rate", F.col("unclassified") / F.col("entries"))
+            .withColumn("team_rate", F.sum("unclassified").over(team) / F.sum("entries").over(team))
+            .withColumn("excess", F.col("rate") - F.col("team_rate")))
+
+
+def retirement_causes(raw_results: DataFrame, raw_races: DataFrame, raw_status: DataFrame) -> DataFrame:
+    """Per season and cause: unclassified entries and their share of the season's.
+
+    ``raw_results`` has the latest delivery of each race, the others are latest
+    snapshots. Entries without a known cause are one group with a NULL cause.
+    """
+    seasons = (raw_races.filter(F.col("year").isNotNull()).select("raceId", F.col("year").alias("race_year"))
+               .dropDuplicates(["raceId"]))
+    causes = raw_status.select("statusId", F.col("status").alias("cause")).dropDuplicates(["statusId"])
+    rows = distinct_rows(raw_results).filter(F.col("position").isNull())
+    counts = (rows.join(seasons, "raceId").join(causes, "statusId", "left")
+              .groupBy("race_year", "cause").agg(F.count(F.lit(1)).alias("retirements")))
+    season = Window.partitionBy("race_year")  # one row per cause
+    return counts.withColumn("share", F.col("retirements") / F.sum("retirements").over(season))
+
+
 def points_streaks(results: DataFrame, race_dates: DataFrame) -> DataFrame:
     """Per driver: races entered and the longest run of consecutive scoring races.
 

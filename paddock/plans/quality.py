@@ -149,11 +149,13 @@ def correction_diff(raw_results: DataFrame) -> DataFrame:
     """For races delivered more than once, per driver: what changed between the two
     latest deliveries, and the points difference."""
     rows = raw_results.filter(F.col("raceId").isNotNull()).distinct()
-    deliveries = rows.select("raceId", "file_date").distinct().withColumn(
+    deliveries = raw_results.filter(F.col("raceId").isNotNull()).select("raceId", "file_date").distinct().withColumn(
         "_k", F.row_number().over(Window.partitionBy("raceId").orderBy(F.col("file_date").desc())))
     pair = deliveries.filter(F.col("_k") <= 2)
     redelivered = pair.groupBy("raceId").agg(F.max("file_date").alias("new_fd"), F.min("file_date").alias("old_fd"),
                                              F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 2)
+    # Few races are delivered again: only their rows are compared.
+    rows = rows.join(redelivered.select("raceId"), "raceId", "left_semi")
     cols = [f.name for f in FEEDS["results"].raw_schema.fields]
     per_driver = rows.withColumn("_o", F.row_number().over(
         Window.partitionBy("raceId", "driverId", "file_date").orderBy(F.col("positionOrder").asc_nulls_last(),

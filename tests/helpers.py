@@ -6,7 +6,7 @@ import math
 import duckdb
 
 RAW_TABLES = ["raw_circuits", "raw_constructors", "raw_races", "raw_drivers", "raw_results",
-              "raw_qualifying", "raw_pit_stops", "raw_lap_times"]
+              "raw_qualifying", "raw_pit_stops", "raw_lap_times", "raw_status"]
 
 
 def _norm(v):
