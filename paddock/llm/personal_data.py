@@ -8,7 +8,9 @@ found once carries over. Words inside a pattern's match keep its label. Loopy me
 passing gives each remaining word its label probabilities, and those that are more
 likely personal than not become additional spans.
 
-Weights are learned by pseudo-likelihood from texts labelled with the patterns.
+Weights are learned by pseudo-likelihood from texts labelled with the patterns. A word
+outside all matches that repeats something inside one may well be personal, so it has no
+known label there and teaches nothing.
 """
 
 from __future__ import annotations
@@ -130,20 +132,43 @@ class Field:
     skip: np.ndarray
 
 
-def _votes(pairs: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    """Per word, how often each label occurs at the other ends of its links."""
-    votes = np.zeros((count, LABELS))
-    np.add.at(votes, (pairs[:, 0], labels[pairs[:, 1]]), 1)
-    np.add.at(votes, (pairs[:, 1], labels[pairs[:, 0]]), 1)
+def labels_known(nodes: Nodes) -> np.ndarray:
+    """Whether the patterns settle a word's label: they cover it, or nothing that it
+    repeats, directly or through other repeats, is covered."""
+    group = list(range(len(nodes.labels)))
+
+    def first(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    for one, other in nodes.skip.tolist():
+        group[first(other)] = first(one)
+    groups = np.array([first(i) for i in group], int)
+    covered = nodes.labels != NONE
+    return covered | ~np.isin(groups, groups[covered])
+
+
+def _votes(pairs: np.ndarray, labels: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Per word, how often each label is known to occur at the other ends of its links."""
+    votes = np.zeros((len(labels), LABELS))
+    for here, there in (pairs.T, pairs.T[::-1]):
+        np.add.at(votes, (here, labels[there]), known[there])
     return votes
 
 
+def training_rows(nodes: Nodes) -> np.ndarray:
+    """Per word with a known label: its features, its links' votes, and the label."""
+    known = labels_known(nodes)
+    votes = [_votes(pairs, nodes.labels, known) for pairs in (nodes.chain, nodes.skip)]
+    return np.hstack([nodes.features, *votes, nodes.labels[:, None]])[known]
+
+
 def learn_field(graphs: list[Nodes], steps: int = 400) -> Field:
     """Weights under which each word's label is likely given its links' labels."""
     width = len(_features(""))
-    rows = [np.hstack([g.features, _votes(g.chain, g.labels, len(g.labels)), _votes(g.skip, g.labels, len(g.labels))]) for g in graphs]
-    x = np.concatenate([np.zeros((0, width + 2 * LABELS)), *rows])
-    y = np.eye(LABELS)[np.concatenate([np.zeros(0, int), *[g.labels for g in graphs]])]
+    rows = np.concatenate([np.zeros((0, width + 2 * LABELS + 1)), *map(training_rows, graphs)])
+    x, y = rows[:, :-1], np.eye(LABELS)[rows[:, -1].astype(int)]
     weights, first, second = [np.zeros((x.shape[1], LABELS)) for _ in range(3)]
     for step in range(1, steps + 1):
         scores = x @ weights

@@ -53,6 +53,22 @@ def test_personal_data_patterns_and_repeats(spark):
     assert found[0].spans == found[3].spans and "ann.lee" not in found[0].hidden
 
 
+def test_partial_repeats_in_the_training_texts_are_still_found(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(300):
+        a, b, c = (int(n) for n in rng.integers([200, 200, 1000], [999, 999, 9999]))
+        again = [f"+1 ({a}) {b}-{c}", f"{b}-{c}", f"{b}-{c}, so {b}-{c}"][i % 3]
+        texts.append(f"Call +1 ({a}) {b}-{c} by day. At night again {again}. Order 20{i:03}-77 of 1999, order 20{i:03}-77.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    field = personal_data.learn_from(docs)
+    for text in texts:
+        spans = personal_data.find_spans(text, field)
+        number = text.split(") ")[1].split(" ")[0]
+        assert all(any(s <= m.start() and m.end() <= e for _, s, e, _ in spans) for m in re.finditer(number, text))
+        assert all(e < text.index("Order") for _, _, e, _ in spans)
+
+
 def test_email_and_address_patterns_equal_plain_search():
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     rng = np.random.default_rng(2)
