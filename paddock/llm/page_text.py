@@ -5,7 +5,9 @@ the root. Text length and punctuation are averaged over all blocks of a path, sm
 along the page and multiplied; blocks well above the rest mark where the article is. The
 smallest element that holds nearly all of their text is the article. Everything in it is
 kept, headings and short paragraphs included, except for elements that their name, role,
-class or id declares to be something else, such as menus, adverts and comments.
+class or id declares to be something else, such as menus, adverts and comments. Where such
+an element holds much of the text that looks like an article, the ratios decide instead:
+it is a layout wrapper, such as a page-wide form.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>|<[!?/][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?]")
 
 #: Elements that start a new block of text.
@@ -35,24 +37,51 @@ BLOCKS = frozenset((
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Elements that never belong to an article.
-APART = frozenset("head title nav header footer aside form menu dialog button select".split())
+APART = frozenset("head title nav header footer aside menu dialog button select".split())
 #: Words in a class, id or role that say the same.
 APART_WORDS = frozenset((
     "ad ads adbox advert adverts advertisement advertisements advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
     "notice notices alert comment comments commentlist disqus reply replies respond sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "header footer masthead copyright share sharing social related recommended newsletter subscribe subscription signup login popup modal "
     "overlay toolbar widget complementary contentinfo search").split())
+#: Those of them whose text reads like an article.
+TALK_WORDS = frozenset("comment comments commentlist disqus reply replies respond".split())
+#: A class that starts so describes the page around an element, as in "has-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
+#: Elements that keep their text whatever their class, id or role says.
+FRAMES = frozenset("html body article main".split())
 
 
 @dataclass
 class Element:
     """An open element: its name, its parents up to the root, and whether it or one of
-    them is declared to be apart from the article."""
+    them never belongs to an article. If its attributes say that it is apart, it still is
+    not from ``most`` of the article-like text on, nor as a ``topic`` that reads like the
+    article, such as a section with the id "related-work"."""
 
     name: str
     line: tuple["Element", ...] = field(repr=False)
     path: str
     apart: bool
+    most: float = 0.0
+    topic: bool = False
+
+
+def declared(name: str, attributes: str) -> tuple[float, bool]:
+    """``most`` and ``topic`` of an element; 0 if nothing says that it is apart."""
+    words: dict[str, set[str]] = {"class": set(), "id": set(), "role": set()}
+    for kind, value in ATTRIBUTE.findall(attributes) if name not in FRAMES else ():
+        for label in value.lower().strip("\"'").split():
+            parts = re.findall("[a-z]+", label)
+            if parts and (len(parts) == 1 or parts[0] not in LAYOUT_WORDS):
+                words[kind.lower()].update(parts)
+    styled = words["class"] | words["role"]
+    every = styled | words["id"]
+    if every & TALK_WORDS:
+        return 0.9, False
+    if every & APART_WORDS:
+        return 0.5, not styled & APART_WORDS and not words["id"] <= APART_WORDS
+    return (0.5 if name == "form" else 0.0), False
 
 
 def page_blocks(html: str) -> list[tuple[Element, str]]:
@@ -83,9 +112,8 @@ def page_blocks(html: str) -> list[tuple[Element, str]]:
             while open_elements[-1].name in CLOSES.get(name, ("p",)):
                 open_elements.pop()
             above = open_elements[-1]
-            words = {w for value in ATTRIBUTE.findall(tag[4]) for w in re.split(r"[^a-z]+", value.lower())}
-            apart = above.apart or name in APART or bool(words & APART_WORDS) and name not in ("html", "body", "article", "main")
-            open_elements.append(Element(name, (*above.line, above), f"{above.path}/{name}", apart))
+            apart = above.apart or name in APART
+            open_elements.append(Element(name, (*above.line, above), f"{above.path}/{name}", apart, *declared(name, tag[4])))
     parts.append(html[at:])
     close_block()
     return blocks
@@ -103,13 +131,46 @@ def path_scores(blocks: list[tuple[Element, str]]) -> np.ndarray:
     return smooth[:, 0] * (1 + smooth[:, 1])
 
 
+def like_article(blocks: list[tuple[Element, str]]) -> np.ndarray:
+    """Which blocks score well above the rest."""
+    scores = path_scores(blocks)
+    return (scores >= scores.std() / 2) & (scores >= scores.max(initial=0) / 20) if blocks else np.zeros(0, bool)
+
+
+def without_apart(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks that stand in no element apart from the article. Text in ``article`` and
+    ``main`` elements counts as article-like here: a long advert beside a short article
+    is no wrapper."""
+    blocks = [(element, text) for element, text in blocks if not element.apart]
+    held: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    sizes: dict[int, int] = defaultdict(int)
+    total = np.zeros(3)
+    for (element, text), alike in zip(blocks, like_article(blocks).tolist()):
+        line = (*element.line, element)
+        framed = any(holder.name in ("article", "main") for holder in line)
+        lengths = len(text) * np.array([alike, framed, alike or framed])
+        total += lengths
+        for holder in line:
+            if holder.most:
+                held[id(holder)] += lengths
+                sizes[id(holder)] += len(text)
+
+    def is_apart(holder: Element) -> bool:
+        if not holder.most:
+            return False
+        alike, framed, either = held[id(holder)]
+        most = holder.most if framed or not total[1] else 0.9
+        return either < most * total[2] and not (holder.topic and alike >= sizes[id(holder)] / 2)
+
+    return [(element, text) for element, text in blocks if not any(map(is_apart, (*element.line, element)))]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    blocks = [(element, text) for element, text in page_blocks(html or "") if not element.apart]
+    blocks = without_apart(page_blocks(html or ""))
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    chosen = [(element, len(text)) for (element, text), score in zip(blocks, scores) if score >= scores.std() / 2 and score >= scores.max() / 20]
+    chosen = [(element, len(text)) for (element, text), alike in zip(blocks, like_article(blocks)) if alike]
     weights: dict[int, int] = defaultdict(int)
     for element, length in chosen:
         for holder in (*element.line, element):

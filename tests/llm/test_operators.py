@@ -250,3 +250,28 @@ def test_main_text(spark):
     found = [r[0] for r in rows.select(page_text.extract_text(rows.html)).collect()]
     article = "Head & more\nFirst long paragraph, with a comma. And another sentence, too. Line\nSecond paragraph, also long enough. Yes, it is.\nShort."
     assert found == [article, "", "", "", "plain", "", article]
+
+
+PROSE = [f"Paragraph {i} of the article, which is long enough, has commas, and ends here." for i in range(6)]
+
+
+def _paragraphs(texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"), ("<form id=aspnet>", "</form>"),
+    ("<div class='sidebar layout'>", "</div>"), ("<div class='comments-open'>", "</div>")])
+def test_wrappers_named_after_other_parts_keep_the_article(start, end):
+    page = f"<body>{start}<ul class=menu><li>Home<li>News</ul><div>{_paragraphs(PROSE)}</div><div class=ad>Buy!</div>{end}<p>Imprint</p></body>"
+    assert page_text.main_text(page) == "\n".join(PROSE)
+
+
+def test_sections_named_after_their_topic_stay():
+    sections = [f"<section id={name}><h2>{name}</h2>{_paragraphs(PROSE[i:i + 1])}</section>" for i, name in enumerate(["start", "search-methods", "related-work", "end"])]
+    page = f"<article>{''.join(sections)}<div id=related-posts><ul><li>One<li>Two</ul></div></article><div class=comments>{_paragraphs(PROSE * 2)}</div>"
+    assert page_text.main_text(page).split("\n") == ["start", PROSE[0], "search-methods", PROSE[1], "related-work", PROSE[2], "end", PROSE[3]]
+
+
+def test_long_advert_beside_a_short_article():
+    assert page_text.main_text(f"<div class=ad>{PROSE[0]}</div><article><h1>Short news</h1><p>It rains.</p></article>") == "Short news\nIt rains."
