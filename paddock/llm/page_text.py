@@ -2,9 +2,10 @@
 
 A page is read as a sequence of text blocks, each with its path of block elements from
 the root. Text length and punctuation are averaged over all blocks of a path, smoothed
-along the page and multiplied; blocks well above the rest mark where the article is. The
-smallest element that holds nearly all of their text is the article. Everything in it is
-kept, headings and short paragraphs included, except for elements that their name, role,
+along the page and multiplied; blocks well above the rest mark where the article is. If
+most of their text stands in ``article`` and ``main`` elements, these are the article, with
+the marked blocks outside them; otherwise it is the smallest element that holds all marked
+blocks. Everything in it is kept, headings and short paragraphs included, except for elements that their name, role,
 class or id declares to be something else, such as menus, adverts and comments. Where such
 an element holds much of the text that looks like an article, the ratios decide instead:
 it is a layout wrapper, such as a page-wide form.
@@ -170,18 +171,18 @@ def main_text(html: str | None) -> str:
     blocks = without_apart(page_blocks(html or ""))
     if not blocks:
         return ""
-    chosen = [(element, len(text)) for (element, text), alike in zip(blocks, like_article(blocks)) if alike]
-    weights: dict[int, int] = defaultdict(int)
-    for element, length in chosen:
-        for holder in (*element.line, element):
-            weights[id(holder)] += length
-    total = sum(length for _, length in chosen)
-    line = next((*element.line, element) for element, _ in sorted(chosen, key=lambda c: -c[1]))
-    holding = [e for e in line if weights[id(e)] >= 0.9 * total]
-    article = next((e for e in line if e.name in ("article", "main") and weights[id(e)] >= 0.5 * total), None) or holding[-1]
-    if article.name in ("p", "li", "td", "h1", "h2", "h3"):
-        article = article.line[-1]
-    return "\n".join(text for element, text in blocks if element is article or any(e is article for e in element.line))
+    lines = [(*element.line, element) for element, _ in blocks]
+    frames = [next((id(e) for e in line if e.name in ("article", "main")), None) for line in lines]
+    alike = like_article(blocks).tolist()
+    chosen = [(line, frame, len(text)) for line, frame, (_, text), good in zip(lines, frames, blocks, alike) if good]
+    if 2 * sum(length for _, frame, length in chosen if frame) >= sum(length for _, _, length in chosen):
+        articles = {frame for _, frame, _ in chosen if frame}
+        kept = [good or frame in articles for good, frame in zip(alike, frames)]
+    else:
+        shared = [level[0] for level in zip(*(line for line, _, _ in chosen)) if all(e is level[0] for e in level)]
+        article = shared[-2] if shared[-1].name in ("p", "li", "td", "h1", "h2", "h3") else shared[-1]
+        kept = [any(e is article for e in line) for line in lines]
+    return "\n".join(text for (_, text), keep in zip(blocks, kept) if keep)
 
 
 def extract_text(html: Column) -> Column:

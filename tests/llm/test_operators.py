@@ -275,3 +275,16 @@ def test_sections_named_after_their_topic_stay():
 
 def test_long_advert_beside_a_short_article():
     assert page_text.main_text(f"<div class=ad>{PROSE[0]}</div><article><h1>Short news</h1><p>It rains.</p></article>") == "Short news\nIt rains."
+
+
+LEAD = "In short, this lead sums up, what follows."
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><p>{LEAD}</p>{_paragraphs(PROSE[:3])}</article><article>{_paragraphs(PROSE[3:])}</article>",
+    f"<div><div class=lead>{LEAD}</div><div class=body>{_paragraphs(PROSE)}</div></div>",
+    f"<div class=lead><p>{LEAD}</p></div><article>{_paragraphs(PROSE)}</article>",
+    f"<div class=lead><p>{LEAD}</p></div><div>{_paragraphs(PROSE)}</div>"])
+def test_article_in_several_elements(page):
+    found = page_text.main_text(f"<body><nav>Home</nav>{page}<footer>Imprint</footer></body>")
+    assert found.split("\n") == [LEAD, *PROSE]
