@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers that are
 written in full. Many texts then repeat them in part, for instance the last digits of a
-phone number. A conditional random field labels every word with a digit or an "@":
-neighbours share a potential, and so do distant words with the same content, so a label
-found once carries over. Words inside a pattern's match keep its label. Loopy message
+phone number. A conditional random field labels every word with a digit or an "@", and
+every repeat of the name in an e-mail address, such as "ann.lee": neighbours share a
+potential, and so do distant words that share their content, the name in an address or
+the last digits of a number, however it is grouped. So a label found once carries over. Words inside a pattern's match keep its label. Loopy message
 passing gives each remaining word its label probabilities, and those that are more
 likely personal than not become additional spans.
 
@@ -35,6 +36,14 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARKED = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
+NOT_IN_NUMBERS = re.compile(r"[^0-9().+-]+")
+BETWEEN_GROUPS = re.compile(r"[\x20().+-]*")
+#: Words are linked if they share so many letters and digits, or last digits.
+LEAST_SHARED = 6
+#: Added log potential of equal labels among the repeats of something that a pattern covers.
+SAME_LABEL = 6.0
+#: No number of any kind has more digits.
+MOST_DIGITS = 19
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 
@@ -82,7 +91,7 @@ class Nodes:
     features: np.ndarray
     labels: np.ndarray  # of the pattern that covers a word, or NONE
     chain: np.ndarray  # pairs of words that follow each other
-    skip: np.ndarray  # pairs of distant words with the same content
+    skip: np.ndarray  # pairs of words that repeat each other in whole or in part
 
 
 def _features(word: str) -> list[bool]:
@@ -93,28 +102,67 @@ def _features(word: str) -> list[bool]:
             any(c.isalpha() for c in word), "=" in word or '"' in word, size < 4, 4 <= size < 8, 8 <= size < 16, 16 <= size < 20, size >= 20]
 
 
+def _name(word: str) -> str:
+    """What stands before the "@" of an address or after that of an account."""
+    before, _, after = word.partition("@")
+    return before[len(before.rstrip(LOCAL_PART)):] or after
+
+
+def _repeats(text: str, starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
+    """Links of each word with the last earlier one that has the same letters and digits
+    or name, and with those that hold the same last digits of a number. A number may
+    span several words; its digits are compared from the end, and each word is linked with
+    the one that holds its digits there. The links of a word are limited by the digits
+    of a number, so their count is linear in that of the words."""
+    links, seen = {}, {}
+    digits, owners = ["|"], [-1]  # all numbers of the text, with a bar between them
+    for number, (start, end) in enumerate(zip(starts, ends)):
+        word = text[start:end]
+        for content in {re.sub(r"[^0-9a-z@]", "", w.lower()) for w in ((word, _name(word)) if "@" in word else (word,))}:
+            if len(content) >= LEAST_SHARED:
+                if content in seen:
+                    links[seen[content], number] = None
+                seen[content] = number
+        joined = number > 0 and BETWEEN_GROUPS.fullmatch(text, ends[number - 1], start)
+        for part in NOT_IN_NUMBERS.split(word):
+            if not joined:
+                digits.append("|")
+                owners.append(-1)
+            joined = False
+            found = _digits(part)
+            digits += found
+            owners += [number] * len(found)
+            last = "".join(digits[-LEAST_SHARED:])
+            if not found or "|" in last or len(last) < LEAST_SHARED:
+                continue
+            here, there = len(digits) - 1, seen.get((last,), 0)
+            seen[last,] = here
+            for back in range(min(MOST_DIGITS, there)):
+                if digits[here - back] != digits[there - back] or digits[here - back] == "|":
+                    break
+                if owners[there - back] != owners[here - back]:
+                    links[owners[there - back], owners[here - back]] = None
+    return list(links)
+
+
 def text_nodes(text: str, spans: list[tuple[int, int, int]]) -> Nodes:
-    """The graph of a text. Each word is linked with the last earlier one that has the
-    same letters and digits, so the number of links stays below twice that of words."""
-    starts, ends, features, chain, skip, seen = [], [], [], [], [], {}
+    """The graph of a text."""
+    starts, ends, features, chain = [], [], [], []
+    names = {name for kind, start, end in spans if kind == 0 and re.search("[a-z][._][a-z]", name := _name(text[start:end]).lower())}
     last_end = -2
     for match in WORD.finditer(text):
-        if not MARKED.search(match[0]):
+        if not MARKED.search(match[0]) and not (names and match[0].strip(".,;:!?\"'()").lower() in names):
             continue
         word = match[0].strip(".,;:!?\"'")
         start = match.start() + match[0].find(word)
         number = len(starts)
         if match.start() == last_end + 1:
             chain.append((number - 1, number))
-        content = re.sub(r"[^0-9a-z@]", "", word.lower())
-        if len(content) >= 6:
-            if content in seen:
-                skip.append((seen[content], number))
-            seen[content] = number
         starts.append(start)
         ends.append(start + len(word))
         features.append(_features(word))
         last_end = match.end()
+    skip = _repeats(text, starts, ends)
     starts, ends = np.array(starts, int), np.array(ends, int)
     labels = np.full(len(starts), NONE)
     for kind, start, end in reversed(spans):
@@ -187,13 +235,19 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
 
 
 def label_probabilities(nodes: Nodes, field: Field, rounds: int = 30) -> np.ndarray:
-    """Loopy message passing over both kinds of links; patterns' labels are fixed."""
+    """Loopy message passing over both kinds of links; patterns' labels are fixed. Where
+    all repeats of them are partial, no link had two known labels to learn from, so repeats
+    of something covered share its label by ``SAME_LABEL`` too. Without learned weights,
+    nothing carries over."""
     own = nodes.features @ field.unary
     fixed = nodes.labels != NONE
     own[fixed] = np.where(np.eye(LABELS, dtype=bool)[nodes.labels[fixed]], 0.0, -50.0)
     pairs = np.concatenate([nodes.chain, nodes.skip])
     source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
     potentials = np.concatenate([np.repeat(p[None], len(n), 0) for p, n in ((field.chain, nodes.chain), (field.skip, nodes.skip))] * 2)
+    if field.unary.any():
+        carried = (fixed | ~labels_known(nodes))[nodes.skip[:, 0]]
+        potentials[np.tile(np.concatenate([np.zeros(len(nodes.chain), bool), carried]), 2)] += SAME_LABEL * np.eye(LABELS)
     reverse = np.roll(np.arange(len(source)), len(pairs))
     messages = np.zeros((len(source), LABELS))
     belief = own

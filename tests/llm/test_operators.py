@@ -69,6 +69,35 @@ def test_partial_repeats_in_the_training_texts_are_still_found(spark):
         assert all(e < text.index("Order") for _, _, e, _ in spans)
 
 
+@pytest.mark.parametrize("text, again", [
+    ("Call +1-555-123-4567 now. Later 555-123-4567.", ["555-123-4567"]), ("Call +49 30 1234 5678 now. Later 1234 5678.", ["1234", "5678"]),
+    ("Call +49 30 1234 5678 now. Later 030/12345678.", ["030/12345678"]), ("Write to ann.lee@mail.example.com. Later ann.lee@intern or ann.lee.", ["ann.lee@intern", "ann.lee"])])
+def test_words_that_repeat_part_of_a_match_are_linked(text, again):
+    nodes = personal_data.text_nodes(text, personal_data.pattern_spans(text))
+    group = {i for i, label in enumerate(nodes.labels) if label != personal_data.NONE}
+    for one, other in sorted(nodes.skip.tolist(), key=max):
+        group |= {one, other} if {one, other} & group else set()
+    later = text.index("Later")
+    assert [text[nodes.starts[i]:nodes.ends[i]] for i in sorted(group) if nodes.starts[i] > later] == again
+
+
+def test_regrouped_numbers_and_names_are_found():
+    texts = []
+    for i in range(90):
+        whole, again = [(f"+1-2{i:02}-555-{1000 + i}", f"2{i:02}-555-{1000 + i}"), (f"+49 30 {2000 + i} {7000 - i}", f"{2000 + i} {7000 - i}"),
+                        ("kim.lee@mail.example.com", "kim.lee")][i % 3]
+        texts.append((f"Reach us at {whole} by day. In 1999 we had {7000 - i} visitors, version 2.0 then. Later {again} again.", again))
+    field = personal_data.learn_field([personal_data.text_nodes(t, personal_data.pattern_spans(t)) for t, _ in texts])
+    for text, again in texts:
+        assert [text[s:e] for _, s, e, base in personal_data.find_spans(text, field) if not base] == [again]
+
+
+def test_links_stay_linear():
+    for text in ("1 " * 20_000, "12 345678 " * 10_000, "+49 30 1234 5678 " * 5_000):
+        nodes = personal_data.text_nodes(text, [])
+        assert len(nodes.skip) <= 4 * len(nodes.starts)
+
+
 def test_email_and_address_patterns_equal_plain_search():
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     rng = np.random.default_rng(2)
