@@ -180,6 +180,10 @@ class Field:
     skip: np.ndarray
 
 
+#: Numbers in a training row: features, the votes of both kinds of links, and the label.
+ROW = len(_features("")) + 2 * LABELS + 1
+
+
 def labels_known(nodes: Nodes) -> np.ndarray:
     """Whether the patterns settle a word's label: they cover it, or nothing that it
     repeats, directly or through other repeats, is covered."""
@@ -212,16 +216,21 @@ def training_rows(nodes: Nodes) -> np.ndarray:
     return np.hstack([nodes.features, *votes, nodes.labels[:, None]])[known]
 
 
-def learn_field(graphs: list[Nodes], steps: int = 400) -> Field:
+def learn_field(graphs: list[Nodes]) -> Field:
+    """A field learned from the words of some texts."""
+    rows = np.concatenate([np.zeros((0, ROW)), *map(training_rows, graphs)])
+    return fit_field(rows, np.ones(len(rows)))
+
+
+def fit_field(rows: np.ndarray, counts: np.ndarray, steps: int = 400) -> Field:
     """Weights under which each word's label is likely given its links' labels."""
     width = len(_features(""))
-    rows = np.concatenate([np.zeros((0, width + 2 * LABELS + 1)), *map(training_rows, graphs)])
     x, y = rows[:, :-1], np.eye(LABELS)[rows[:, -1].astype(int)]
     weights, first, second = [np.zeros((x.shape[1], LABELS)) for _ in range(3)]
     for step in range(1, steps + 1):
         scores = x @ weights
         odds = np.exp(scores - scores.max(1, keepdims=True))
-        gradient = x.T @ (odds / odds.sum(1, keepdims=True) - y) / max(1, len(x)) + 1e-4 * weights
+        gradient = x.T @ ((odds / odds.sum(1, keepdims=True) - y) * counts[:, None]) / max(1, counts.sum()) + 1e-4 * weights
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient ** 2 - second)
         weights -= 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
@@ -283,21 +292,20 @@ def find_spans(text: str | None, field: Field) -> list[tuple[int, int, int, bool
 
 def learn_from(docs: DataFrame, text: str = "text", key: str = "doc_id", most_docs: int = 2000) -> Field:
     """A field learned from at most ``most_docs`` texts with personal data, picked by a
-    hash of their key. Without such texts all weights are 0 and nothing is added."""
-    def graph(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    hash of their key. Each whole text is read where it lies; only its distinct training
+    rows, with their counts, are brought together. Without such texts all weights are 0 and nothing is added."""
+    def rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("row", pa.binary()), ("count", pa.int64())]))
         for texts in batches:
-            yield pa.array([t if len(t) <= 20_000 else _around(t) for t in texts.to_pylist()], pa.string())
+            found = [np.unique(training_rows(text_nodes(t, pattern_spans(t))).astype("<i4"), axis=0, return_counts=True) for t in texts.to_pylist()]
+            yield pa.array([[(row.tobytes(), count) for row, count in zip(distinct, counts.tolist())] for distinct, counts in found], kind)
 
     marked = docs.where(F.col(text).rlike("[0-9@]"))
     picked = marked.select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(most_docs).distinct()
     sample = marked.join(F.broadcast(picked), F.col(key) == F.col("_key"), "left_semi")
-    texts = [r[0] for r in sample.select(F.arrow_udf(graph, "string")(F.col(text)).alias("t")).orderBy("t").collect()]
-    return learn_field([text_nodes(t, pattern_spans(t)) for t in texts])
-
-
-def _around(text: str) -> str:
-    """Of a very long training text, the words next to digits, up to 20,000 characters."""
-    return " ".join(m[0] for m in WORD.finditer(text) if MARKED.search(m[0]))[:20_000]
+    words = sample.select(F.explode(F.arrow_udf(rows, "array<struct<row:binary,count:bigint>>")(F.col(text))).alias("word"))
+    found = sorted((bytes(row), count) for row, count in words.groupBy("word.row").agg(F.sum("word.count")).collect())
+    return fit_field(np.frombuffer(b"".join(row for row, _ in found), "<i4").reshape(-1, ROW).astype(float), np.array([count for _, count in found], float))
 
 
 def personal_spans(text: Column, field: Field) -> Column:

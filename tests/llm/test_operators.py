@@ -92,6 +92,16 @@ def test_regrouped_numbers_and_names_are_found():
         assert [text[s:e] for _, s, e, base in personal_data.find_spans(text, field) if not base] == [again]
 
 
+def test_long_training_texts_count_as_they_are(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"word {rng.integers(10 ** 5)} and {PERSONAL}" for _ in range(n)) for n in (1, 2, 300)]
+    assert len(texts[-1]) > 20_000
+    found = personal_data.learn_from(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    whole = personal_data.learn_field([personal_data.text_nodes(t, personal_data.pattern_spans(t)) for t in texts])
+    for one, other in ((found.unary, whole.unary), (found.chain, whole.chain), (found.skip, whole.skip)):
+        np.testing.assert_allclose(one, other, atol=1e-3)
+
+
 def test_links_stay_linear():
     for text in ("1 " * 20_000, "12 345678 " * 10_000, "+49 30 1234 5678 " * 5_000):
         nodes = personal_data.text_nodes(text, [])
