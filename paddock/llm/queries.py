@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import (
     language_id, nearest_vectors, packing, page_text, personal_data, piece_codec, quality_classifier, quality_rules,
-    similar_sets)
+    ranked_search, similar_sets, toxicity)
 from paddock.llm import token_counts as counts
 
 
@@ -107,3 +107,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by nearly equal sets of three-word phrases."""
     return similar_sets.similar_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by the terms they share."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return ranked_search.search(docs, _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document and the sentences it comes from; a quarter of the
+    documents is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs.text, model).alias("t"))
+    return found.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.sentences")
