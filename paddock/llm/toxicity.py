@@ -144,7 +144,7 @@ def _calibrated(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarra
     return ToxicityModel((model.weights * scale).astype(np.float32), float(bias))
 
 
-def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", most_rows: int = 10_000) -> ToxicityModel:
+def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", most_rows: int = 8_000) -> ToxicityModel:
     """A model trained on whole texts of at most ``most_rows`` rows of ``labelled`` (key,
     label), picked by a hash of the key."""
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -154,8 +154,9 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", key: str = "do
     sample = (labelled.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
               .dropDuplicates(["_key"]).orderBy(F.xxhash64("_key"), "_key").limit(most_rows))
     rows = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(sample), "_key")
-            .select("_key", "_label", F.arrow_udf(coded, "array<long>")("_text").alias("codes")).toPandas().sort_values("_key"))
-    return train([np.asarray(c, np.int64) for c in rows["codes"]], rows["_label"].to_numpy(float))
+            .select("_key", "_label", F.arrow_udf(coded, "array<long>")("_text").alias("codes")).toArrow().sort_by("_key"))
+    codes = [own.values.to_numpy() for own in rows["codes"]]
+    return train(codes, rows["_label"].to_numpy().astype(float))
 
 
 def toxicity(text: Column, model: ToxicityModel, at_least: float = 0.5) -> Column:
