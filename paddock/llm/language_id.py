@@ -11,24 +11,25 @@ from then on, which makes whole texts of any length affordable.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.pieces import forget_words
+from paddock.llm.pieces import WordCache, forget_words
 
 UNDETERMINED = "und"
 HIDDEN = 16
 #: Longer words are read in windows of so many bytes.
 WINDOW = 32
 PADDING, START = 256, 257
-LETTER = re.compile(r"[^\W\d_]").search
+LETTER = regex.compile(r"\p{L}").search
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -115,7 +116,10 @@ class LanguageModel:
 
 
 def train(words: list[str], labels: list[str], steps: int = 600, batch: int = 256, seed: int = 3) -> LanguageModel:
-    """Fit a model to words with the language of the document they come from."""
+    """Fit a model to words with the language of the document they come from. Without
+    words there is no language to learn, and the model finds none."""
+    if not words:
+        return LanguageModel([], [])
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     targets = np.array([languages.index(x) for x in labels])
@@ -148,20 +152,28 @@ def train(words: list[str], labels: list[str], steps: int = 600, batch: int = 25
 
 
 def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                   docs_per_language: int = 300, words_per_doc: int = 150) -> pd.DataFrame:
-    """A bounded sample of labelled words: at most ``docs_per_language`` documents of
-    each language, picked by a hash of their key, and ``words_per_doc`` words of each,
-    from a place that the hash decides. Rows without a label or text are left out."""
-    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    ranked = known.select(F.col(key).alias("_key"), F.col(lang).alias("lang")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("_key"), "_key")))
-    picked = F.broadcast(ranked.where(F.col("rank") <= docs_per_language).select("_key").distinct())
-    words = F.split(F.lower(text), r"\s+")
-    start = F.pmod(F.xxhash64(key), F.greatest(F.lit(1), F.size(words) - words_per_doc)) + 1
-    sample = known.join(picked, F.col(key) == F.col("_key"), "left_semi")
-    return (sample.select(F.col(lang).alias("lang"), F.col(key).alias("_key"), F.explode(F.slice(words, start.cast("int"), words_per_doc)).alias("word"))
-            .where("word != ''").select("lang", "_key", F.substring("word", 1, 4 * WINDOW).alias("word")).toPandas()
-            .sort_values(["lang", "_key", "word"], ignore_index=True))
+                   docs_per_language: int = 300, words_per_doc: int = 150, word_chars: int = 128) -> pd.DataFrame:
+    """A bounded sample of labelled words: at most ``docs_per_language`` documents of each
+    language, picked by a hash of their key, and ``words_per_doc`` words of each, from a place
+    that the hash decides. Longer words are learned from by their first ``word_chars``
+    characters. Rows without a label, key or text are left out.
+
+    A language's documents are first thinned out by their hash to a few times the number
+    wanted, so that ranking them takes little memory however many there are."""
+    known = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where(
+        F.col("key").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    spread = 1 << 40
+    keys = known.select("lang", "key", F.pmod(F.xxhash64("key"), F.lit(spread)).alias("dice"))
+    share = keys.groupBy("lang").agg((4.0 * docs_per_language * spread / F.count("*")).alias("below"))
+    thinned = keys.join(share, "lang").where("dice < below").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("dice", "key")))
+    picked = F.broadcast(thinned.where(F.col("rank") <= docs_per_language).select("key").distinct())
+    words = F.split(F.lower("text"), r"\s+")
+    start = F.pmod(F.xxhash64("key"), F.greatest(F.lit(1), F.size(words) - words_per_doc)) + 1
+    sample = known.join(picked, "key", "left_semi")
+    return (sample.select("lang", "key", F.explode(F.slice(words, start.cast("int"), words_per_doc)).alias("word"))
+            .where("word != ''").select("lang", "key", F.substring("word", 1, word_chars).alias("word")).toPandas()
+            .sort_values(["lang", "key", "word"], ignore_index=True))
 
 
 class _WordRows(dict):
@@ -170,28 +182,31 @@ class _WordRows(dict):
     def __init__(self):
         super().__init__()
         self.pending: list[str] = []
+        self.held = 0
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
         self.pending.append(word)
+        self.held += getsizeof(word) + WordCache.ENTRY
         return row
 
 
-def identify(text: Column, model: LanguageModel, most_words: int = 500_000) -> Column:
+def identify(text: Column, model: LanguageModel, most_bytes: int = 80 << 20) -> Column:
     """A struct of the likeliest language and its probability for each whole text.
 
-    NULL texts and texts without a letter give ``und`` with score 0.
+    NULL texts and texts without a letter give ``und`` with score 0, as does every text if no
+    language was learned. ``most_bytes`` bounds the words that a worker remembers.
     """
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forget_words()
         rows, totals = _WordRows(), np.zeros((0, len(model.languages) + 1), np.float32)
         for texts in batches:
-            if len(rows) > most_words:
+            if rows.held > most_bytes:
                 rows, totals = _WordRows(), totals[:0]
             found, scores = [], []
             texts = texts.to_pylist()
             for at in range(0, len(texts), 1000):
-                part = [text.lower().split() if text and LETTER(text) else None for text in texts[at:at + 1000]]
+                part = [text.lower().split() if text and model.languages and LETTER(text) else None for text in texts[at:at + 1000]]
                 numbers = [None if words is None else np.fromiter(map(rows.__getitem__, words), np.int64, len(words)) for words in part]
                 if rows.pending:
                     totals = np.concatenate([totals, model.word_totals(rows.pending)])

@@ -44,9 +44,8 @@ class _WordIds(WordCache):
     PROBES = ("The,", "word", "word.", "Straße.,", "été", "É", "naïve", "ABC", "don't", "x.", "日本", "ﬁ", "e\u0301")
 
     def __init__(self, tokenizer_file: str):
-        super().__init__(self._parts, 1_600_000)
+        super().__init__(self._parts)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         if any(self._parts(word) != self._whole(word) for word in self.PROBES):
             self.compute = self._whole

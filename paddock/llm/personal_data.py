@@ -300,10 +300,10 @@ def learn_from(docs: DataFrame, text: str = "text", key: str = "doc_id", most_do
             found = [np.unique(training_rows(text_nodes(t, pattern_spans(t))).astype("<i4"), axis=0, return_counts=True) for t in texts.to_pylist()]
             yield pa.array([[(row.tobytes(), count) for row, count in zip(distinct, counts.tolist())] for distinct, counts in found], kind)
 
-    marked = docs.where(F.col(text).rlike("[0-9@]"))
-    picked = marked.select(F.col(key).alias("_key")).orderBy(F.xxhash64("_key"), "_key").limit(most_docs).distinct()
-    sample = marked.join(F.broadcast(picked), F.col(key) == F.col("_key"), "left_semi")
-    words = sample.select(F.explode(F.arrow_udf(rows, "array<struct<row:binary,count:bigint>>")(F.col(text))).alias("word"))
+    marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    picked = marked.select("key").orderBy(F.xxhash64("key"), "key").limit(most_docs).distinct()
+    sample = marked.join(F.broadcast(picked), "key", "left_semi")
+    words = sample.select(F.explode(F.arrow_udf(rows, "array<struct<row:binary,count:bigint>>")("text")).alias("word"))
     found = sorted((bytes(row), count) for row, count in words.groupBy("word.row").agg(F.sum("word.count")).collect())
     return fit_field(np.frombuffer(b"".join(row for row, _ in found), "<i4").reshape(-1, ROW).astype(float), np.array([count for _, count in found], float))
 

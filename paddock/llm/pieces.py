@@ -16,6 +16,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -160,19 +161,37 @@ def load_model(path: str) -> PieceModel:
 
 
 class WordCache(dict):
-    """Results per word, computed when first asked for. It holds a bounded number
-    of words and starts afresh beyond that, so memory doesn't follow the corpus."""
+    """Results per word, computed when first asked for.
 
-    def __init__(self, compute, most: int = 700_000):
+    It holds a bounded number of bytes in two generations: when the younger one is full it
+    becomes the older, and words asked for again come back from there. Frequent words thus
+    stay, and memory doesn't follow the corpus."""
+
+    #: What a dictionary takes for an entry besides its word and value.
+    ENTRY = 100
+
+    def __init__(self, compute, most_bytes: int = 80 << 20):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most_bytes = compute, most_bytes
+        self.held, self.older = 0, {}
 
     def __missing__(self, word: str):
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        size = getsizeof(word) + getsizeof(value) + self.ENTRY
+        if self.held + size > self.most_bytes // 2:
+            self.older = dict(self)
+            super().clear()
+            self.held = 0
+        self.held += size
+        self[word] = value
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self.held, self.older = 0, {}
+
 
 _KEPT: dict[str, WordCache] = {}
 

@@ -54,7 +54,7 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_cache() -> WordCache:
-    return kept_cache("quality", lambda: WordCache(_tokens, 1_000_000))
+    return kept_cache("quality", lambda: WordCache(_tokens))
 
 
 def _token_rows(text: str | None, cache: WordCache) -> np.ndarray:

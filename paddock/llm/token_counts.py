@@ -61,4 +61,4 @@ def token_count(text: Column, model_file: str) -> Column:
 
 def _word_counts(model_file: str) -> WordCache:
     model = load_model(model_file)
-    return kept_cache(f"counts {model_file}", lambda: WordCache(lambda word: count_pieces(model, word)))
+    return kept_cache(f"counts {model_file}", lambda: WordCache(lambda word: count_pieces(model, word), 160 << 20))

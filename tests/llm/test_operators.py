@@ -172,6 +172,17 @@ def test_packing_is_whole_and_gapless(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_tokens_equal_the_tokenizer(spark):
+    """Also where a text spells out the tokenizer's own marks."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|endoftext|> b", "foo<|endoftext|>bar\n<|startoftext|>", "<|endoftext|>", "The Straße, IS wide. don't <| x", "É é ½ 字 12"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.p for r in rows.select("doc_id", packing.token_pieces(rows.text, file).alias("p")).collect()}
+    for i, text in enumerate(texts):
+        ids = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids + [0]
+        assert [(p.length, p.ids_crc32) for p in found[i]] == [(len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))]
+
+
 def test_local_search_empties_bins():
     lengths = np.random.default_rng(3).integers(650, 720, 600).tolist()
     first, packed = packing.best_fit(lengths, 2048), packing.pack_lengths(lengths, 2048)
@@ -190,6 +201,24 @@ def test_language_of_new_texts(docs, empty):
     odd = docs.where("text IS NULL OR trim(text) = '' OR text = '12 34'")
     assert {r[0].lang_pred for r in odd.select(language_id.identify(odd.text, model)).collect()} == {"und"}
     assert language_id.training_words(empty).empty
+    signs = docs.sparkSession.createDataFrame([("½ ² Ⅳ ①",), ("ª",), ("字",)], "text string")
+    assert [r[0].lang_pred == "und" for r in signs.select(language_id.identify(signs.text, model)).collect()] == [True, False, False]
+
+
+def test_no_language_without_labelled_texts(docs, empty):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for table in (unlabelled, empty):
+        sample = language_id.training_words(table)
+        model = language_id.train(sample["word"].tolist(), sample["lang"].tolist())
+        assert {tuple(r[0]) for r in docs.select(language_id.identify(docs.text, model)).collect()} == {("und", 0.0)}
+
+
+def test_training_samples_are_bounded_and_ignore_other_columns(docs):
+    clashing = docs.withColumns({"_key": F.lit(1), "key": F.lit("x"), "dice": F.lit(0), "rank": F.lit(0), "word": F.lit("")})
+    sample = language_id.training_words(clashing, docs_per_language=3, words_per_doc=10, word_chars=2)
+    assert sample.groupby("lang")["key"].nunique().to_dict() == {"de": 3, "en": 3}
+    assert sample.groupby("key")["word"].count().max() <= 10 and sample["word"].str.len().max() == 2
+    assert personal_data.learn_from(clashing).unary is not None
 
 
 def test_back_propagation_equals_differences():

@@ -8,7 +8,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from paddock.llm.piece_codec import decode, encode, stream_ids
-from paddock.llm.pieces import load_model
+from paddock.llm.pieces import WordCache, load_model
 from paddock.llm.token_counts import count_pieces, token_count
 
 TEXTS = ["The cat sat on the mat.", " two  spaces   inside ", "a\n\nb\tc", "naïve 漢字 \U0001f40e", "    ", "\n", "x",
@@ -59,3 +59,11 @@ def test_columns_round_trip(spark, piece_file):
 def test_empty_table(spark, piece_file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert docs.select(encode(docs.text, piece_file), token_count(docs.text, piece_file)).count() == 0
+
+
+def test_word_cache_is_bounded_and_keeps_frequent_words():
+    asked = []
+    cache = WordCache(lambda word: asked.append(word) or len(word), most_bytes=40_000)
+    for i in range(2000):
+        assert cache[f"word{i}"] == len(f"word{i}") and cache["often"] == 5
+    assert len(cache) + len(cache.older) < 300 and asked.count("often") == 1
