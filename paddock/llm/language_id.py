@@ -158,16 +158,15 @@ def training_words(labelled: DataFrame, text: str = "text", lang: str = "lang",
     that the hash decides. Longer words are learned from by their first ``word_chars``
     characters. Rows without a label, key or text are left out.
 
-    A language's documents are first thinned out by their hash to a few times the number
-    wanted, so that ranking them takes little memory however many there are."""
+    The first documents by hash are found in parts of each language and then among these, so
+    that no task ranks a common language alone."""
     known = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("key").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    spread = 1 << 40
-    keys = known.select("lang", "key", F.pmod(F.xxhash64("key"), F.lit(spread)).alias("dice"))
-    share = keys.groupBy("lang").agg((4.0 * docs_per_language * spread / F.count("*")).alias("below"))
-    thinned = keys.join(share, "lang").where("dice < below").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy("dice", "key")))
-    picked = F.broadcast(thinned.where(F.col("rank") <= docs_per_language).select("key").distinct())
+    thinned = known.select("lang", "key", F.xxhash64("key").alias("dice")).withColumn("part", F.pmod("dice", F.lit(61)))
+    for group in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*group).orderBy("dice", "key")
+        thinned = thinned.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= docs_per_language)
+    picked = F.broadcast(thinned.select("key").distinct())
     words = F.split(F.lower("text"), r"\s+")
     start = F.pmod(F.xxhash64("key"), F.greatest(F.lit(1), F.size(words) - words_per_doc)) + 1
     sample = known.join(picked, "key", "left_semi")

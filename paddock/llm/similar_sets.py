@@ -35,6 +35,9 @@ SKETCH, WIDE_SKETCH, WIDE_FROM, FILTER_ROWS = 8, 64, 1000, 1 << 17
 #: report it, and how many n-grams a task counts at once.
 GRAM_CELLS, WORD_CELLS, NOTICED_GRAM, NOTICED_WORD, COUNTED_AT_ONCE = 1 << 22, 1 << 18, 4, 64, 1_000_000
 
+#: Lists of so many sets count as long when n-grams are put in order of frequency.
+LONG_LIST = 8
+
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = np.random.default_rng(17).integers(0, 1 << 64, 256, np.uint64) * ~_SPACE
 _STEP = 0x5851F42D4C957F2D
@@ -162,6 +165,15 @@ class Frequencies:
             table[cell[kind == i + 1]] = level[kind == i + 1]
         return cls(*tables)
 
+    def notice(self, lists: DataFrame) -> None:
+        """Take in the n-grams whose lists became long. Tasks overlook n-grams that each of
+        them sees a few times only, however many tasks there are."""
+        cell = F.pmod("gram", F.lit(GRAM_CELLS)).cast("int")  # GRAM_CELLS divides 2^64, so the sign doesn't matter
+        found = (lists.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") >= LONG_LIST)
+                 .groupBy(cell.alias("cell")).agg(F.round(F.log2(F.max("n"))).cast("byte").alias("level")).toArrow())
+        cells = found["cell"].to_numpy()
+        self.grams[cells] = np.maximum(self.grams[cells], found["level"].to_numpy())
+
     def ranks(self, hashes: np.ndarray, grams: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
         """How frequent each n-gram is, and whether it was seen often itself. One made of
         frequent words only is expected to be frequent, even if no task noticed it."""
@@ -288,7 +300,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     rows = summaries.where("kind = 0")
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
 
-    lists = _stored(_prefixes(docs.select("text"), words, percent, Frequencies.read(summaries)), "lists")
+    frequencies = Frequencies.read(summaries)
+    frequencies.notice(_prefixes(docs.select("text"), words, percent, frequencies))
+    lists = _stored(_prefixes(docs.select("text"), words, percent, frequencies), "lists")
     shared = lists.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     shared = shared.select("gram").checkpoint()
     lists = _stored(_probably_in(lists, shared, "gram").join(shared, "gram", "left_semi"), "shared-lists")
