@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_delivery_rows, report_join_per_delivery, reporting_as_of
-from paddock.plans import analysis, approx, careers, laps, pace, pits, quality, scoring
+from paddock.plans import (
+    analysis, approx, careers, forecast, laps, names, pace, pits, quality, race_table, scoring, tactics)
 from paddock.plans.ingest import DEFAULT_DATA_SOURCE, ingest_feed
-from paddock.plans.lake import Lake
+from paddock.plans.lake import ALL_TABLES, Lake
 from paddock.plans.pipeline import BATCH_STEPS, Batch, compare_lakes, delivered_facts, load_all_deliveries as load_all
 from paddock.plans.pipeline import run_batch as run_one_batch
 from paddock.plans.reporting import rebuild_race_results
+from paddock.plans.restate import restate_and_report
 from paddock.session import scratch_dir
 from paddock.sources.raw import ArchiveTables, latest_snapshot
 
@@ -174,6 +176,40 @@ def run_incomplete_delivery(spark, archive_dir, file_date: str = "2021-04-18", d
     return delivered_facts(lake, source, file_date)
 
 
+def _copy_of_loaded(spark: SparkSession, archive_dir: str, label: str) -> Lake:
+    """A lake of its own with the tables of the loaded one, for jobs that change it."""
+    loaded, lake = loaded_lake(spark, archive_dir), new_lake(spark, label)
+    lake.create_layers()
+    for table in ALL_TABLES:
+        lake.replace_table(loaded.read(table), table)
+        lake.register(table)
+    return lake
+
+
+def withdraw_delivery(spark, archive_dir, file_date: str = "2021-05-09", data_source=DEFAULT_DATA_SOURCE) -> DataFrame:
+    """Take one delivery back out of a lake that holds all, and report what changed."""
+    source, lake = _source(spark, archive_dir), _copy_of_loaded(spark, archive_dir, "withdraw")
+    return restate_and_report(lake, source, file_date, [d for d in source.deliveries() if d != file_date], data_source)
+
+
+def load_late_delivery(spark, archive_dir, file_date: str = "2021-03-28", data_source=DEFAULT_DATA_SOURCE) -> DataFrame:
+    """Load one delivery after all others, and report what changed."""
+    source, lake = _source(spark, archive_dir), new_lake(spark, "late")
+    dates = source.deliveries()
+    for date in [d for d in dates if d != file_date]:
+        Batch(lake, source, date, data_source).run()
+    return restate_and_report(lake, source, file_date, dates, data_source)
+
+
+def race_analysis(spark, archive_dir, data_source=DEFAULT_DATA_SOURCE) -> DataFrame:
+    """The analysis table after every delivery, each refreshing only the races it brought."""
+    source, lake = _source(spark, archive_dir), new_lake(spark, "race-analysis")
+    lake.create_layers()
+    for file_date in source.deliveries():
+        race_table.load_delivery(lake, source, file_date, data_source)
+    return lake.read("race_analysis")
+
+
 def sql_analysis_session(spark, archive_dir) -> DataFrame:
     """Make the loaded reporting tables and both dominance rankings usable by bare
     name in this session's SQL, and count the rows of each."""
@@ -375,6 +411,11 @@ def stint_pace(spark, archive_dir) -> DataFrame:
     return pace.stint_pace(_processed(spark, archive_dir, "lap_times"), _processed(spark, archive_dir, "pit_stops"))
 
 
+def podium_forecast(spark, archive_dir, first_season: int = 2016) -> DataFrame:
+    """The chance of a podium for every start since ``first_season``, learned from earlier seasons."""
+    return forecast.podium_forecast(_processed(spark, archive_dir, "results"), _processed(spark, archive_dir, "races"), first_season)
+
+
 def qualifying_gap_to_pole(spark, archive_dir) -> DataFrame:
     return careers.qualifying_gap_to_pole(_processed(spark, archive_dir, "qualifying"))
 
@@ -406,6 +447,16 @@ def circuit_lap_records(spark, archive_dir) -> DataFrame:
                                     _processed(spark, archive_dir, "races"))
 
 
+def neutralised_phases(spark, archive_dir, factor: float = 1.2) -> DataFrame:
+    """Phases of each race in which the whole field was slowed."""
+    return tactics.neutralised_phases(_processed(spark, archive_dir, "lap_times"), factor)
+
+
+def pit_stop_undercuts(spark, archive_dir, max_delay: int = 5) -> DataFrame:
+    """Attempts to pass the car ahead by stopping before it."""
+    return tactics.pit_stop_undercuts(_processed(spark, archive_dir, "lap_times"), _processed(spark, archive_dir, "pit_stops"), max_delay)
+
+
 def pit_stop_summary(spark, archive_dir) -> DataFrame:
     return pits.pit_stop_summary(_processed(spark, archive_dir, "pit_stops"),
                                  _processed(spark, archive_dir, "results"))
@@ -469,6 +520,17 @@ def unparsable_race_times(spark, archive_dir) -> DataFrame:
     return quality.unparsable_race_times(_source(spark, archive_dir).read_all("races"))
 
 
+def overdue_feeds(spark, archive_dir) -> DataFrame:
+    """Races already held whose data are still missing, after each delivery."""
+    return quality.overdue_feeds(_source(spark, archive_dir))
+
+
+def misspelt_names(spark, archive_dir, max_edits: int = 1) -> DataFrame:
+    """Driver and team names of any delivery that differ by a slip of spelling."""
+    source = _source(spark, archive_dir)
+    return names.misspelt_names(source.read_all("drivers"), source.read_all("constructors"), max_edits)
+
+
 def namesake_drivers(spark, archive_dir) -> DataFrame:
     return quality.namesake_drivers(_latest_raw(spark, archive_dir, "drivers"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import competition_rank, top_ranked
+from paddock.operators.ranking import competition_rank, rank_window, top_ranked
 
 DRIVER_KEYS = ("race_year", "driver_nationality", "driver_name", "team")
 TEAM_KEYS = ("race_year", "team")
@@ -43,10 +43,15 @@ def career_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def dominance(rows: DataFrame, key: str, more_than: int, rank_col: str) -> DataFrame:
+def dominance(rows: DataFrame, key: str, more_than: int, rank_col: str, for_view: bool = False) -> DataFrame:
     """All-time ranking of ``key`` by average points per row, among groups with more
-    than ``more_than`` rows; presented by average descending."""
+    than ``more_than`` rows; presented by average descending.
+
+    ``for_view`` gives a plan that stores nothing, so that a view defined by it follows its
+    table. It ranks the groups, one row each, in a single window."""
     kept = career_measures(rows, [key]).filter(F.col("total_races") > F.lit(more_than))
+    if for_view:
+        return kept.withColumn(rank_col, F.rank().over(rank_window(["avg_points"]))).orderBy(F.col("avg_points").desc())
     return competition_rank(kept, ["avg_points"], rank_col=rank_col).orderBy(F.col("avg_points").desc())
 
 

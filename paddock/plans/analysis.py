@@ -31,10 +31,10 @@ def season_driver_standings(driver_standings: DataFrame, year: int = 2020) -> Da
     return driver_standings.filter(F.col("race_year") == F.lit(int(year))).select(*DRIVER_STANDINGS_COLUMNS)
 
 
-def dominant_drivers(race_results: DataFrame, more_than: int = 50) -> DataFrame:
+def dominant_drivers(race_results: DataFrame, more_than: int = 50, for_view: bool = False) -> DataFrame:
     """Drivers (by display name) with more than ``more_than`` result rows, ranked by
     average points per row."""
-    return dominance(race_results, "driver_name", more_than, "driver_rank")
+    return dominance(race_results, "driver_name", more_than, "driver_rank", for_view)
 
 
 def dominant_drivers_by_year(race_results: DataFrame, top: int = 10, more_than: int = 50) -> DataFrame:
@@ -48,9 +48,9 @@ def season_team_points(race_results: DataFrame, year: int = 2018) -> DataFrame:
             .groupBy("team").agg(F.sum("points").alias("total_points")))
 
 
-def dominant_teams(race_results: DataFrame, more_than: int = 100) -> DataFrame:
+def dominant_teams(race_results: DataFrame, more_than: int = 100, for_view: bool = False) -> DataFrame:
     """Teams with more than ``more_than`` result rows, ranked by average points per car."""
-    return dominance(race_results, "team", more_than, "team_rank")
+    return dominance(race_results, "team", more_than, "team_rank", for_view)
 
 
 def dominant_teams_by_year(race_results: DataFrame, top: int = 10, more_than: int = 100) -> DataFrame:
@@ -65,8 +65,8 @@ def open_sql_session(lake: Lake) -> DataFrame:
     lake.create_layers()
     lake.use_layer(PRESENTATION)
     race_results = lake.read("race_results")
-    register_view(dominant_drivers(race_results), "dominant_drivers")
-    register_view(dominant_teams(race_results), "dominant_teams")
+    register_view(dominant_drivers(race_results, for_view=True), "dominant_drivers")
+    register_view(dominant_teams(race_results, for_view=True), "dominant_teams")
     kinds = {name: "table" for name in PRESENTATION_TABLES} | {"dominant_drivers": "view", "dominant_teams": "view"}
     return lake.spark.sql(" UNION ALL ".join(
         f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS row_count FROM {name}" for name, kind in kinds.items()))

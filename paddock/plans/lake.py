@@ -32,6 +32,10 @@ PRESENTATION = "presentation"
 PROCESSED_TABLES = DIMENSIONS + FACTS
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings")
 ALL_TABLES = PROCESSED_TABLES + PRESENTATION_TABLES
+#: Presentation tables that a lake may have besides, kept by jobs of their own.
+FURTHER_TABLES = ("race_analysis",)
+#: Only lap charts can hold very many rows per partition value; the others have about one per car.
+LARGE_PARTITIONS = ("lap_times",)
 
 
 def _ddl(schema: StructType) -> str:
@@ -59,7 +63,7 @@ class Lake:
     def layer(self, table: str) -> str:
         if table in PROCESSED_TABLES:
             return PROCESSED
-        if table in PRESENTATION_TABLES:
+        if table in PRESENTATION_TABLES + FURTHER_TABLES:
             return PRESENTATION
         raise KeyError(table)
 
@@ -108,6 +112,15 @@ class Lake:
             return self.spark.table(self.qualified(table)).select(*schema.fieldNames())
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def read_partitions(self, table: str, keys: list | None) -> DataFrame:
+        """The rows of a partitioned table with these partition values (all if None); other
+        partitions aren't read."""
+        rows, part = self.read(table), F.col(self.partition(table))
+        if keys is None:
+            return rows
+        wanted = part.isin([key for key in keys if key is not None])
+        return rows.filter(wanted | part.isNull() if None in keys else wanted)
+
     def _registered(self, table: str) -> bool:
         return (self.spark.catalog.databaseExists(self.database(table))
                 and self.spark.catalog.tableExists(self.qualified(table)))
@@ -120,23 +133,42 @@ class Lake:
         out.write.mode("overwrite").parquet(self.path(table))
         self._after_write(table)
 
-    def replace_partitions(self, df: DataFrame, table: str) -> None:
+    def replace_partitions(self, df: DataFrame, table: str) -> list:
         """Replace exactly the partitions whose keys occur in ``df``; keep all others.
+        Returns these keys.
 
         An empty input changes nothing. A NULL key has its own partition.
         """
         part = self.partition(table)
-        out = self._cluster(conform(df, self.schema(table)), part)
+        out = self._cluster(conform(df, self.schema(table)), table)
         written = Observation()
         (out.observe(written, F.collect_set(part).alias("keys"), F.count_if(F.col(part).isNull()).alias("without_key"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(part)
             .parquet(self.path(table)))
+        keys = written.get["keys"] + [None] * bool(written.get["without_key"])
         if self._registered(table):
-            self._add_partitions(table, part, written.get["keys"] + [None] * bool(written.get["without_key"]))
+            self._add_partitions(table, part, keys)
         else:
             self.spark.catalog.refreshByPath(self.path(table))
+        return keys
+
+    def empty_partitions(self, table: str, keys: list, one_by_one: int = 100) -> None:
+        """Leave no rows in these partitions: each is overwritten with an empty file, or the
+        whole table with its other rows if there are more than ``one_by_one``."""
+        part, schema = self.partition(table), self.schema(table)
+        if len(keys) > one_by_one:
+            known = F.col(part).isin([key for key in keys if key is not None])
+            gone = F.coalesce(known, F.lit(None in keys))
+            self.replace_table(self.read(table).filter(~gone).checkpoint(), table)
+            return
+        nothing = self.spark.createDataFrame([], StructType([f for f in schema.fields if f.name != part])).coalesce(1)
+        for key in keys:
+            folder = f"{part}={'__HIVE_DEFAULT_PARTITION__' if key is None else int(key)}"
+            if path_exists(self.spark, f"{self.path(table)}/{folder}"):
+                nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+        self._after_write(table)
 
     def _add_partitions(self, table: str, part: str, keys: list, at_once: int = 500) -> None:
         """Tell the catalog about the partitions just written, without listing the others."""
@@ -153,7 +185,7 @@ class Lake:
         if part is None:
             out.write.mode("overwrite").parquet(self.path(table))
         else:
-            (self._cluster(out, part).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (self._cluster(out, table).write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(part).parquet(self.path(table)))
             if self._registered(table):
                 self.spark.sql(f"DROP TABLE {self.qualified(table)}")  # external: its partitions go, its files stay
@@ -167,14 +199,19 @@ class Lake:
         else:
             self.spark.catalog.refreshByPath(self.path(table))
 
-    def _cluster(self, df: DataFrame, part: str) -> DataFrame:
+    def _cluster(self, df: DataFrame, table: str) -> DataFrame:
         """Bring the rows of each partition value together before a partitioned write.
 
-        Small partitions then get one file per write instead of one per input
-        split, while adaptive execution splits a value with very many rows over
-        several writer tasks.
+        Partitions then get one file per write instead of one per input split. Lap charts are
+        left to adaptive execution, which splits a value with very many rows over several
+        tasks. It would also gather a small table in a single task, though, which then writes
+        hundreds of files one after another, so the others keep a fixed number of tasks.
         """
-        return df.hint("rebalance", F.col(part))
+        part = F.col(self.partition(table))
+        if table in LARGE_PARTITIONS:
+            return df.hint("rebalance", part)
+        tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return df.repartition(tasks, part)
 
     def reset(self) -> None:
         """Empty every stored table of both layers (each becomes a table with no rows)."""

@@ -256,3 +256,24 @@ def read_quarantine(spark, quarantine_path: str) -> DataFrame:
     """The quarantine table of all deliveries."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
         "raceId", "driverId", "constructorId", "positionOrder", "file_date", "reason")
+
+
+def overdue_feeds(source) -> DataFrame:
+    """After each delivery, the races already held whose results, qualifying, lap charts or
+    pit stops are still missing, and the later delivery that brought them (NULL if none).
+
+    A feed is expected only in seasons of which it has some race by then. Of each feed, one
+    row per race matters: when its first rows came.
+    """
+    arrivals = None
+    for feed in FACTS:
+        first = (source.read_all(feed).where("raceId IS NOT NULL").groupBy(F.col("raceId").alias("race_id"))
+                 .agg(F.min("file_date").alias("first")).select(F.lit(feed).alias("feed"), "race_id", "first"))
+        arrivals = first if arrivals is None else arrivals.union(first)
+    calendar = source.read_all("races").select("file_date", F.col("raceId").alias("race_id"), "year", "date").distinct()
+    due = calendar.withColumn("feed", F.explode(F.array(*[F.lit(feed) for feed in FACTS]))).join(arrivals, ["feed", "race_id"], "left")
+    there = F.coalesce(F.col("first") <= F.col("file_date"), F.lit(False))
+    covered = due.where(there).select("file_date", "feed", "year").distinct()
+    held = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & (F.col("date") <= F.col("file_date"))
+    return (due.where(held & ~there).join(covered, ["file_date", "feed", "year"], "left_semi")
+            .select("file_date", "race_id", "feed", F.col("first").alias("arrived")).distinct())

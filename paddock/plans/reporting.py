@@ -53,30 +53,34 @@ def report_rows(results: DataFrame, races: DataFrame, circuits: DataFrame, drive
     )
 
 
-def refresh_race_results(lake: Lake, file_date: str, loaded_at: Column | None = None) -> None:
-    """Join delivery ``file_date``'s results to the current snapshots and replace
-    the races it outputs in race_results."""
+def refresh_race_results(lake: Lake, file_date: str, loaded_at: Column | None = None, races: list | None = None) -> list:
+    """Join delivery ``file_date``'s results to the current snapshots, replace the races
+    that this gives in race_results, and return them.
+
+    ``races`` are those that the delivery brought, as its ingestion returned them: only
+    their partitions are read. Without them the whole results table is searched.
+    """
     check_file_date(file_date)
-    results = lake.read("results").filter(F.col("file_date") == F.lit(file_date))
+    results = lake.read_partitions("results", races).filter(F.col("file_date") == F.lit(file_date))
     rows = report_rows(results, lake.read("races"), lake.read("circuits"), lake.read("drivers"),
                        lake.read("constructors"), loaded_at)
-    lake.replace_partitions(rows, "race_results")
+    written = lake.replace_partitions(rows, "race_results")
     lake.register("race_results")
+    return written
 
 
-def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
-    """Distinct non-NULL seasons among the reporting rows of one delivery."""
-    return (race_results.filter(F.col("file_date") == F.lit(file_date))
-            .select("race_year").where(F.col("race_year").isNotNull()).distinct())
-
+def touched_seasons(race_results: DataFrame, file_date: str) -> list[int]:
+    """Distinct non-NULL seasons among the reporting rows of one delivery; at most one value
+    per season, a number that does not grow with the data."""
+    seasons = (race_results.filter(F.col("file_date") == F.lit(file_date))
+               .select("race_year").where(F.col("race_year").isNotNull()).distinct())
+    return sorted(row.race_year for row in seasons.collect())
 
-def season_rows(race_results: DataFrame, seasons: DataFrame) -> DataFrame:
-    """All reporting rows of the given seasons.
 
-    The season list is broadcast: it holds at most one row per season, a number
-    that does not grow with the data.
-    """
-    return race_results.join(F.broadcast(seasons), "race_year", "left_semi")
+def season_rows(race_results: DataFrame, seasons: list[int]) -> DataFrame:
+    """All reporting rows of the given seasons. The filter reaches the files, whose
+    statistics tell those of other seasons apart."""
+    return race_results.filter(F.col("race_year").isin(seasons))
 
 
 def driver_standings_rows(rows: DataFrame) -> DataFrame:
@@ -87,20 +91,26 @@ def constructor_standings_rows(rows: DataFrame) -> DataFrame:
     return standings(rows, TEAM_KEYS)
 
 
-def refresh_standings(lake: Lake, file_date: str, loaded_at: Column | None = None) -> None:
-    """Recompute driver and constructor standings of the seasons ``file_date`` touched."""
+def refresh_standings(lake: Lake, file_date: str, loaded_at: Column | None = None, races: list | None = None) -> None:
+    """Recompute driver and constructor standings of the seasons ``file_date`` touched.
+    ``races`` are those that it changed in race_results, if known."""
     check_file_date(file_date)
-    race_results = lake.read("race_results")
+    rebuild_standings(lake, touched_seasons(lake.read_partitions("race_results", races), file_date), loaded_at)
+
+
+def rebuild_standings(lake: Lake, seasons: list[int], loaded_at: Column | None = None) -> None:
+    """Recompute both standings of these seasons from all their reporting rows."""
     # Both standings aggregate the same season rows: keep them cached for the
     # two writes (a cache, so a lost executor's blocks are recomputed).
-    rows = season_rows(race_results, touched_seasons(race_results, file_date)).select(
+    rows = season_rows(lake.read("race_results"), seasons).select(
         "race_year", "driver_nationality", "driver_name", "team", "points", "position").persist()
     try:
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
         for table, build in (("driver_standings", driver_standings_rows),
                              ("constructor_standings", constructor_standings_rows)):
-            lake.replace_partitions(build(rows).withColumn("ingestion_date", stamp), table)
+            written = lake.replace_partitions(build(rows).withColumn("ingestion_date", stamp), table)
             lake.register(table)
+            lake.empty_partitions(table, sorted(set(seasons) - set(written)))
     finally:
         rows.unpersist()
 

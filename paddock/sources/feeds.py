@@ -229,12 +229,18 @@ DRIVER_STANDINGS_SCHEMA = _schema(
 CONSTRUCTOR_STANDINGS_SCHEMA = _schema(
     ("team", S), ("total_points", D), ("wins", L), ("rank", I), ("ingestion_date", T), ("race_year", I),
 )
+RACE_ANALYSIS_SCHEMA = _schema(
+    ("driver_id", L), ("constructor_id", L), ("grid", I), ("position", I), ("points", FL), ("quali_ms", L),
+    ("best_lap_ms", I), ("mean_lap_ms", D), ("pit_stops", L), ("pit_ms", L), ("ingestion_date", T), ("race_id", L),
+)
 PRESENTATION_SCHEMAS: dict[str, StructType] = {
+    "race_analysis": RACE_ANALYSIS_SCHEMA,
     "race_results": RACE_RESULTS_SCHEMA,
     "driver_standings": DRIVER_STANDINGS_SCHEMA,
     "constructor_standings": CONSTRUCTOR_STANDINGS_SCHEMA,
 }
 PRESENTATION_PARTITIONS = {
+    "race_analysis": "race_id",
     "race_results": "race_id",
     "driver_standings": "race_year",
     "constructor_standings": "race_year",

@@ -19,7 +19,7 @@ def test_matches_reference_sql(spark, data_dir, archive, name):
     if name in HEAVY and archive != "sf0.001":
         pytest.skip("covered on sf0.001")
     path = f"{data_dir}/{archive}"
-    df = getattr(jobs, name)(spark, path)
+    df = getattr(jobs, name)(spark, path).drop("ingestion_date")
     cols, expected = duck(path, ORACLES[name])
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
