@@ -16,7 +16,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -53,19 +53,28 @@ LAYOUT_WORDS = frozenset("has no with without".split())
 FRAMES = frozenset("html body article main".split())
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open element: its name, its parents up to the root, and whether it or one of
-    them never belongs to an article. If its attributes say that it is apart, it still is
-    not from ``most`` of the article-like text on, nor as a ``topic`` that reads like the
-    article, such as a section with the id "related-work"."""
+    """An element of a page: its name, its parent, the number of its tag path, and whether
+    it or a parent never belongs to an article. If its attributes say that it is apart, it
+    still is not from ``most`` of the article-like text on, nor as a ``topic`` that reads like
+    the article, such as a section with the id "related-work". ``frame`` is the outermost
+    ``article`` or ``main`` element around or at it."""
 
     name: str
-    line: tuple["Element", ...] = field(repr=False)
-    path: str
+    parent: "Element | None"
+    path: int
     apart: bool
     most: float = 0.0
     topic: bool = False
+    frame: "Element | None" = field(default=None, repr=False)
+
+    def __post_init__(self):
+        above = self.parent.frame if self.parent else None
+        self.frame = above or (self if self.name in ("article", "main") else None)
+
+
+Block = tuple[Element, str]
 
 
 def declared(name: str, attributes: str) -> tuple[float, bool]:
@@ -85,10 +94,13 @@ def declared(name: str, attributes: str) -> tuple[float, bool]:
     return (0.5 if name == "form" else 0.0), False
 
 
-def page_blocks(html: str) -> list[tuple[Element, str]]:
-    """The text blocks of a page in order, with the element that each one stands in."""
-    root = Element("", (), "", False)
-    open_elements, blocks, parts, at = [root], [], [], 0
+def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page, parents first, and its text blocks in order with the element
+    that each one stands in. Time and memory grow with the page, however deep it is nested."""
+    root = Element("", None, 0, False)
+    open_elements, elements, blocks, parts, at = [root], [root], [], [], 0
+    depths: dict[str, list[int]] = defaultdict(list)  # where elements of a name are open
+    paths: dict[tuple[int, str], int] = {}
 
     def close_block() -> None:
         text = " ".join(entities.unescape("".join(parts)).split())
@@ -96,6 +108,9 @@ def page_blocks(html: str) -> list[tuple[Element, str]]:
             blocks.append((open_elements[-1], text))
         parts.clear()
 
+    def close_last() -> None:
+        depths[open_elements.pop().name].pop()
+
     for tag in MARKUP.finditer(html):
         parts.append(html[at:tag.start()])
         at = tag.end()
@@ -105,22 +120,46 @@ def page_blocks(html: str) -> list[tuple[Element, str]]:
         if name not in BLOCKS and name not in APART:
             continue
         close_block()
-        names = [e.name for e in open_elements]
         if tag[2]:
-            if name in names:
-                del open_elements[len(names) - 1 - names[::-1].index(name):]
+            while depths[name]:
+                last = len(open_elements) - 1 == depths[name][-1]
+                close_last()
+                if last:
+                    break
         elif name != "hr":
             while open_elements[-1].name in CLOSES.get(name, ("p",)):
-                open_elements.pop()
+                close_last()
             above = open_elements[-1]
-            apart = above.apart or name in APART
-            open_elements.append(Element(name, (*above.line, above), f"{above.path}/{name}", apart, *declared(name, tag[4])))
+            path = paths.setdefault((above.path, name), len(paths) + 1)
+            depths[name].append(len(open_elements))
+            open_elements.append(Element(name, above, path, above.apart or name in APART, *declared(name, tag[4])))
+            elements.append(open_elements[-1])
     parts.append(html[at:])
     close_block()
-    return blocks
+    return elements, blocks
+
+
+def held_by(elements: list[Element], amounts: list[tuple[Element, np.ndarray]]) -> dict[Element, np.ndarray]:
+    """What stands in each element, those inside it included."""
+    held: dict[Element, np.ndarray] = {}
+    for element, amount in amounts:
+        held[element] = held.get(element, 0) + amount
+    for element in reversed(elements):
+        if element.parent and element in held:
+            held[element.parent] = held.get(element.parent, 0) + held[element]
+    return held
+
+
+def within(elements: list[Element], chosen: Callable[[Element], bool]) -> set[Element]:
+    """The chosen elements and all that stand in them."""
+    found: set[Element] = set()
+    for element in elements:
+        if element.parent in found or chosen(element):
+            found.add(element)
+    return found
 
 
-def path_scores(blocks: list[tuple[Element, str]]) -> np.ndarray:
+def path_scores(blocks: list[Block]) -> np.ndarray:
     """Per block: text length and punctuation per block of its path, each smoothed over
     the neighbouring blocks, multiplied."""
     totals = defaultdict(lambda: np.zeros(3))
@@ -132,56 +171,51 @@ def path_scores(blocks: list[tuple[Element, str]]) -> np.ndarray:
     return smooth[:, 0] * (1 + smooth[:, 1])
 
 
-def like_article(blocks: list[tuple[Element, str]]) -> np.ndarray:
+def like_article(blocks: list[Block]) -> np.ndarray:
     """Which blocks score well above the rest."""
     scores = path_scores(blocks)
     return (scores >= scores.std() / 2) & (scores >= scores.max(initial=0) / 20) if blocks else np.zeros(0, bool)
 
 
-def without_apart(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+def without_apart(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks that stand in no element apart from the article. Text in ``article`` and
     ``main`` elements counts as article-like here: a long advert beside a short article
     is no wrapper."""
     blocks = [(element, text) for element, text in blocks if not element.apart]
-    held: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    sizes: dict[int, int] = defaultdict(int)
-    total = np.zeros(3)
-    for (element, text), alike in zip(blocks, like_article(blocks).tolist()):
-        line = (*element.line, element)
-        framed = any(holder.name in ("article", "main") for holder in line)
-        lengths = len(text) * np.array([alike, framed, alike or framed])
-        total += lengths
-        for holder in line:
-            if holder.most:
-                held[id(holder)] += lengths
-                sizes[id(holder)] += len(text)
+    amounts = [(element, len(text) * np.array([alike, bool(element.frame), alike or bool(element.frame), True]))
+               for (element, text), alike in zip(blocks, like_article(blocks).tolist())]
+    held = held_by(elements, amounts)
+    total = held.get(elements[0], np.zeros(4))
 
     def is_apart(holder: Element) -> bool:
-        if not holder.most:
+        if not holder.most or holder not in held:
             return False
-        alike, framed, either = held[id(holder)]
+        alike, framed, either, size = held[holder]
         most = holder.most if framed or not total[1] else 0.9
-        return either < most * total[2] and not (holder.topic and alike >= sizes[id(holder)] / 2)
+        return either < most * total[2] and not (holder.topic and alike >= size / 2)
 
-    return [(element, text) for element, text in blocks if not any(map(is_apart, (*element.line, element)))]
+    left_out = within(elements, is_apart)
+    return [(element, text) for element, text in blocks if element not in left_out]
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    blocks = without_apart(page_blocks(html or ""))
+    elements, blocks = page_blocks(html or "")
+    blocks = without_apart(elements, blocks)
     if not blocks:
         return ""
-    lines = [(*element.line, element) for element, _ in blocks]
-    frames = [next((id(e) for e in line if e.name in ("article", "main")), None) for line in lines]
     alike = like_article(blocks).tolist()
-    chosen = [(line, frame, len(text)) for line, frame, (_, text), good in zip(lines, frames, blocks, alike) if good]
-    if 2 * sum(length for _, frame, length in chosen if frame) >= sum(length for _, _, length in chosen):
-        articles = {frame for _, frame, _ in chosen if frame}
-        kept = [good or frame in articles for good, frame in zip(alike, frames)]
+    chosen = [(element, len(text)) for (element, text), good in zip(blocks, alike) if good]
+    if 2 * sum(length for element, length in chosen if element.frame) >= sum(length for _, length in chosen):
+        articles = {element.frame for element, _ in chosen if element.frame}
+        kept = [good or element.frame in articles for (element, _), good in zip(blocks, alike)]
     else:
-        shared = [level[0] for level in zip(*(line for line, _, _ in chosen)) if all(e is level[0] for e in level)]
-        article = shared[-2] if shared[-1].name in ("p", "li", "td", "h1", "h2", "h3") else shared[-1]
-        kept = [any(e is article for e in line) for line in lines]
+        held = held_by(elements, [(element, np.int64(1)) for element, _ in chosen])
+        article = [element for element in elements if held.get(element) == len(chosen)][-1]
+        if article.name in ("p", "li", "td", "h1", "h2", "h3"):
+            article = article.parent
+        inside = within(elements, lambda element: element is article)
+        kept = [element in inside for element, _ in blocks]
     return "\n".join(text for (_, text), keep in zip(blocks, kept) if keep)
 
 

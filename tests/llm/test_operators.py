@@ -4,6 +4,7 @@ clashing column names and empty tables, against plain versions of the same task.
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -356,3 +357,12 @@ LEAD = "In short, this lead sums up, what follows."
 def test_article_in_several_elements(page):
     found = page_text.main_text(f"<body><nav>Home</nav>{page}<footer>Imprint</footer></body>")
     assert found.split("\n") == [LEAD, *PROSE]
+
+
+def test_deeply_nested_pages():
+    """Elements that are never closed make a page as deep as it is long."""
+    page = "<div>" * 100_000 + f"<ul class=menu><li>Home</ul>{_paragraphs(PROSE)}" + "</section>" * 1000
+    tracemalloc.start()
+    assert page_text.main_text(page) == "\n".join(PROSE)
+    assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    tracemalloc.stop()
