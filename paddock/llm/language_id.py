@@ -26,8 +26,8 @@ from paddock.llm.pieces import WordCache, forget_words
 
 UNDETERMINED = "und"
 HIDDEN = 16
-#: Longer words are read in windows of so many bytes.
-WINDOW = 32
+#: Longer words are read in windows of so many bytes, and so many windows at once.
+WINDOW, AT_ONCE = 32, 2048
 PADDING, START = 256, 257
 LETTER = regex.compile(r"\p{L}").search
 
@@ -36,18 +36,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes per window (time, window), padded; window lengths; the word of each window."""
+def _cut(words: list[str]) -> tuple[list[bytes], np.ndarray]:
+    """The bytes of all words in windows, and the number of the word that each belongs to."""
     rows, owners = [], []
     for i, word in enumerate(words):
         data = word.encode("utf-8", "replace")
         for at in range(0, max(1, len(data)), WINDOW):
             rows.append(data[at:at + WINDOW])
             owners.append(i)
+    return rows, np.array(owners)
+
+
+def _coded(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes per window (time, window), padded; and the windows' lengths."""
     lengths = np.array([len(r) for r in rows])
     codes = np.full((len(rows), max(1, lengths.max(initial=1))), PADDING, np.int64)
     codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(rows), np.uint8)
-    return codes.T, lengths, np.array(owners)
+    return codes.T, lengths
 
 
 def _mirrored(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -102,16 +107,17 @@ class LanguageModel:
     def word_totals(self, words: list[str]) -> np.ndarray:
         """Per word: its position probabilities summed by language, then its length."""
         forward, forward_recur, backward, backward_recur, output, bias = self.weights
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
         totals = np.zeros((len(words), len(self.languages) + 1), np.float32)
-        for at in range(0, len(order), 4096):
-            part = order[at:at + 4096]
-            codes, lengths, owners = _windows([words[i] for i in part])
+        rows, owners = _cut(words)
+        order = sorted(range(len(rows)), key=lambda i: len(rows[i]))
+        for at in range(0, len(order), AT_ONCE):
+            part = order[at:at + AT_ONCE]
+            codes, lengths = _coded([rows[i] for i in part])
             there = np.arange(len(codes))[:, None] < lengths
             back = _mirrored(_read(_mirrored(codes, lengths), backward, backward_recur), lengths)
             odds = np.exp(_read(codes, forward, forward_recur) @ output[:HIDDEN] + back @ output[HIDDEN:] + bias)
             odds *= (there / odds.sum(2))[..., None]
-            np.add.at(totals, np.array(part)[owners], np.column_stack([odds.sum(0), lengths]).astype(np.float32))
+            np.add.at(totals, owners[part], np.column_stack([odds.sum(0), lengths]).astype(np.float32))
         return totals
 
 
@@ -129,7 +135,8 @@ def train(words: list[str], labels: list[str], steps: int = 600, batch: int = 25
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
         picked = rng.integers(0, len(words), batch)
-        codes, lengths, owners = _windows([words[i] for i in picked])
+        rows_read, owners = _cut([words[i] for i in picked])
+        codes, lengths = _coded(rows_read)
         there = (np.arange(len(codes))[:, None] < lengths)[..., None]
         mirrored = _mirrored(codes, lengths)
         ahead, kept_ahead = _read(codes, weights[0], weights[1], keep=True)
@@ -190,7 +197,7 @@ class _WordRows(dict):
         return row
 
 
-def identify(text: Column, model: LanguageModel, most_bytes: int = 80 << 20) -> Column:
+def identify(text: Column, model: LanguageModel, most_bytes: int = 64 << 20) -> Column:
     """A struct of the likeliest language and its probability for each whole text.
 
     NULL texts and texts without a letter give ``und`` with score 0, as does every text if no
@@ -203,9 +210,8 @@ def identify(text: Column, model: LanguageModel, most_bytes: int = 80 << 20) ->
             if rows.held > most_bytes:
                 rows, totals = _WordRows(), totals[:0]
             found, scores = [], []
-            texts = texts.to_pylist()
-            for at in range(0, len(texts), 1000):
-                part = [text.lower().split() if text and model.languages and LETTER(text) else None for text in texts[at:at + 1000]]
+            for at in range(0, len(texts), 250):
+                part = [text.lower().split() if text and model.languages and LETTER(text) else None for text in texts[at:at + 250].to_pylist()]
                 numbers = [None if words is None else np.fromiter(map(rows.__getitem__, words), np.int64, len(words)) for words in part]
                 if rows.pending:
                     totals = np.concatenate([totals, model.word_totals(rows.pending)])
