@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_delivery_rows, report_join_per_delivery, reporting_as_of
 from paddock.plans import (
-    analysis, approx, careers, forecast, laps, names, pace, pits, quality, race_table, scoring, tactics)
+    analysis, approx, careers, forecast, history, laps, names, pace, pits, quality, race_table, scoring, tactics)
 from paddock.plans.ingest import DEFAULT_DATA_SOURCE, ingest_feed
 from paddock.plans.lake import ALL_TABLES, Lake
 from paddock.plans.pipeline import BATCH_STEPS, Batch, compare_lakes, delivered_facts, load_all_deliveries as load_all
@@ -531,6 +531,16 @@ def misspelt_names(spark, archive_dir, max_edits: int = 1) -> DataFrame:
     return names.misspelt_names(source.read_all("drivers"), source.read_all("constructors"), max_edits)
 
 
+def dimension_history(spark, archive_dir) -> DataFrame:
+    """Former names and nationalities of drivers and teams with their periods, kept up
+    delivery by delivery, and the result rows that fall into each."""
+    source, lake = _source(spark, archive_dir), new_lake(spark, "history")
+    lake.create_layers()
+    for file_date in source.deliveries():
+        history.add_delivery(lake, source, file_date)
+    return history.with_entries(lake.read("dimension_history"), _processed(spark, archive_dir, "results"), _latest_raw(spark, archive_dir, "races"))
+
+
 def namesake_drivers(spark, archive_dir) -> DataFrame:
     return quality.namesake_drivers(_latest_raw(spark, archive_dir, "drivers"))
 

@@ -33,7 +33,7 @@ PROCESSED_TABLES = DIMENSIONS + FACTS
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings")
 ALL_TABLES = PROCESSED_TABLES + PRESENTATION_TABLES
 #: Presentation tables that a lake may have besides, kept by jobs of their own.
-FURTHER_TABLES = ("race_analysis",)
+FURTHER_TABLES = ("race_analysis", "dimension_history")
 #: Only lap charts can hold very many rows per partition value; the others have about one per car.
 LARGE_PARTITIONS = ("lap_times",)
 

@@ -53,17 +53,19 @@ def report_rows(results: DataFrame, races: DataFrame, circuits: DataFrame, drive
     )
 
 
-def refresh_race_results(lake: Lake, file_date: str, loaded_at: Column | None = None, races: list | None = None) -> list:
+def refresh_race_results(lake: Lake, file_date: str, loaded_at: Column | None = None, races: list | None = None,
+                         snapshots: dict[str, DataFrame] | None = None) -> list:
     """Join delivery ``file_date``'s results to the current snapshots, replace the races
     that this gives in race_results, and return them.
 
     ``races`` are those that the delivery brought, as its ingestion returned them: only
-    their partitions are read. Without them the whole results table is searched.
+    their partitions are read. Without them the whole results table is searched. For a
+    delivery older than the stored dimensions, ``snapshots`` holds its own by table name.
     """
     check_file_date(file_date)
     results = lake.read_partitions("results", races).filter(F.col("file_date") == F.lit(file_date))
-    rows = report_rows(results, lake.read("races"), lake.read("circuits"), lake.read("drivers"),
-                       lake.read("constructors"), loaded_at)
+    dimensions = [snapshots[name] if snapshots else lake.read(name) for name in ("races", "circuits", "drivers", "constructors")]
+    rows = report_rows(results, *dimensions, loaded_at)
     written = lake.replace_partitions(rows, "race_results")
     lake.register("race_results")
     return written

@@ -233,13 +233,18 @@ RACE_ANALYSIS_SCHEMA = _schema(
     ("driver_id", L), ("constructor_id", L), ("grid", I), ("position", I), ("points", FL), ("quali_ms", L),
     ("best_lap_ms", I), ("mean_lap_ms", D), ("pit_stops", L), ("pit_ms", L), ("ingestion_date", T), ("race_id", L),
 )
+DIMENSION_HISTORY_SCHEMA = _schema(
+    ("kind", S), ("id", L), ("name", S), ("nationality", S), ("valid_from", DateType()), ("valid_to", DateType()), ("part", I),
+)
 PRESENTATION_SCHEMAS: dict[str, StructType] = {
+    "dimension_history": DIMENSION_HISTORY_SCHEMA,
     "race_analysis": RACE_ANALYSIS_SCHEMA,
     "race_results": RACE_RESULTS_SCHEMA,
     "driver_standings": DRIVER_STANDINGS_SCHEMA,
     "constructor_standings": CONSTRUCTOR_STANDINGS_SCHEMA,
 }
 PRESENTATION_PARTITIONS = {
+    "dimension_history": "part",
     "race_analysis": "race_id",
     "race_results": "race_id",
     "driver_standings": "race_year",

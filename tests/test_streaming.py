@@ -2,11 +2,15 @@
 
 import uuid
 
-
+from paddock import jobs
 from paddock.plans.lake import Lake
-from paddock.streaming.deliveries import start_fact_stream
+from paddock.plans.pipeline import Batch, differing_rows
+from paddock.sources.raw import ArchiveTables
+from paddock.streaming.deliveries import start_fact_stream, start_standings_stream
 from paddock.streaming.leaderboard import lap_leaderboard, read_leaderboard, start_leaderboard_stream
 
+from golden import DELIVERIES, write_archive
+
 LANDED = "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int, file_date string"
 
 # Made-up lap rows: race 1 is delivered twice (the second delivery replaces it),
@@ -54,3 +58,19 @@ def test_delivery_in_two_files_over_two_triggers_keeps_all_rows(spark, scratch):
         spark.createDataFrame(part, LANDED).write.parquet(f"{landing}/d={i}")
         start_fact_stream(spark, lake, "lap_times", landing, checkpoint).awaitTermination()
     assert lake.read("lap_times").count() == 5
+
+
+def test_late_part_of_an_old_delivery_keeps_the_newest_snapshots(spark, scratch):
+    source = ArchiveTables(spark, write_archive(spark, f"{scratch}/archive"))
+    lake, expected = jobs.new_lake(spark), jobs.new_lake(spark)
+    landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
+    first = source.read("results", DELIVERIES[0])
+    parts = [first.where("raceId = 1"), source.read("results", DELIVERIES[1]), first.where("raceId != 1")]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{landing}/d={i}")
+        start_standings_stream(spark, lake, source, landing, checkpoint).awaitTermination()
+    for date in DELIVERIES[:2]:
+        Batch(expected, source, date).run()
+    assert {r.file_date for r in lake.read("drivers").collect()} == {DELIVERIES[1]}
+    for table in ("results", "races", "race_results", "driver_standings"):
+        assert differing_rows(lake.read(table), expected.read(table)).head()[0] == 0, table
