@@ -123,4 +123,4 @@ def _packed(ids: Iterable[int]) -> bytes:
 
 def _word_ids(model_file: str) -> WordCache:
     model = load_model(model_file)
-    return kept_cache(f"ids {model_file}", lambda: WordCache(lambda word: _packed(stream_ids(model, word)), 320 << 20))
+    return kept_cache(f"ids {model_file}", lambda: WordCache(lambda word: _packed(stream_ids(model, word)), 208 << 20))
