@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from paddock.operators.latest import latest_delivery_rows, report_join_per_delivery, reporting_as_of
 from paddock.plans import (
-    analysis, approx, careers, forecast, history, laps, names, pace, pits, quality, race_table, scoring, tactics)
+    analysis, approx, careers, championship, forecast, history, laps, names, pace, pits, quality, race_table, scoring, tactics)
+from paddock.plans import driver_skill as skill
 from paddock.plans.ingest import DEFAULT_DATA_SOURCE, ingest_feed
 from paddock.plans.lake import ALL_TABLES, Lake
 from paddock.plans.pipeline import BATCH_STEPS, Batch, compare_lakes, delivered_facts, load_all_deliveries as load_all
@@ -416,6 +417,16 @@ def podium_forecast(spark, archive_dir, first_season: int = 2016) -> DataFrame:
     return forecast.podium_forecast(_processed(spark, archive_dir, "results"), _processed(spark, archive_dir, "races"), first_season)
 
 
+def title_chances(spark, archive_dir, season: int = 2021) -> DataFrame:
+    """Each driver's chances in the season's championship, from the races held and those to come."""
+    return championship.title_chances(_processed(spark, archive_dir, "results"), _processed(spark, archive_dir, "races"), season)
+
+
+def driver_skill(spark, archive_dir) -> DataFrame:
+    """What drivers of all seasons achieve apart from what their cars give them."""
+    return skill.driver_skill(_processed(spark, archive_dir, "results"), _processed(spark, archive_dir, "races"))
+
+
 def qualifying_gap_to_pole(spark, archive_dir) -> DataFrame:
     return careers.qualifying_gap_to_pole(_processed(spark, archive_dir, "qualifying"))
 
