@@ -6,7 +6,8 @@ from paddock import jobs
 from paddock.plans.lake import Lake
 from paddock.plans.pipeline import Batch, differing_rows
 from paddock.sources.raw import ArchiveTables
-from paddock.streaming.deliveries import start_fact_stream, start_standings_stream
+from paddock.sources.feeds import FEEDS
+from paddock.streaming.deliveries import replace_races, rows_of_touched_races, start_fact_stream, start_standings_stream
 from paddock.streaming.leaderboard import lap_leaderboard, read_leaderboard, start_leaderboard_stream
 
 from golden import DELIVERIES, write_archive
@@ -74,3 +75,27 @@ def test_late_part_of_an_old_delivery_keeps_the_newest_snapshots(spark, scratch)
     assert {r.file_date for r in lake.read("drivers").collect()} == {DELIVERIES[1]}
     for table in ("results", "races", "race_results", "driver_standings"):
         assert differing_rows(lake.read(table), expected.read(table)).head()[0] == 0, table
+
+
+def test_trigger_reads_only_its_own_delivery(spark, scratch):
+    lake, feed, kept = jobs.new_lake(spark), FEEDS["lap_times"], f"{scratch}/kept"
+    lake.create_layers()
+    handle = replace_races(lake, "lap_times", kept)
+    first, second = spark.createDataFrame(FIRST, LANDED), spark.createDataFrame(SECOND, LANDED)
+    handle(first, 0)
+    handle(first, 0)  # a replay after a failure
+    assert lake.read("lap_times").count() == len(FIRST)
+    rows = rows_of_touched_races(second, 1, lake, feed, kept)
+    assert rows.count() == 1 and all("file_date=2021-03-28" in file for file in rows.inputFiles())
+    handle(second, 1)
+    late = rows_of_touched_races(first.where("raceId = 1"), 2, lake, feed, kept)
+    assert late.count() == 0  # the lake holds race 1 from a newer delivery
+
+
+def test_rows_without_a_race_are_replaced_together(spark, scratch):
+    lake = jobs.new_lake(spark)
+    lake.create_layers()
+    handle = replace_races(lake, "lap_times", f"{scratch}/kept")
+    for i, (lap, date) in enumerate([(1, "2021-03-21"), (2, "2021-03-28"), (3, "2021-03-28"), (4, "2021-03-21")]):
+        handle(spark.createDataFrame([(None, 1, lap, 1, None, None, date)], LANDED), i)
+    assert sorted(r.lap for r in lake.read("lap_times").collect()) == [2, 3]
