@@ -200,19 +200,14 @@ def points_streaks(results: DataFrame, race_dates: DataFrame) -> DataFrame:
         (F.col("o.before") + F.col("l.i")).alias("x"),
         F.coalesce(F.col("o.before") + F.col("l.miss_before"), F.col("o.miss_earlier")).alias("last_miss"))
 
-    scoring = placed.filter("scored").select(
-        "driver_id", (F.col("x") - F.col("last_miss")).alias("length"), (F.col("last_miss") + 1).alias("start"))
-    best = scoring.groupBy("driver_id").agg(
-        F.max_by(F.struct("length", "start"), F.struct("length", (-F.col("start")).alias("neg"))).alias("_b"))
-    starts = placed.select("driver_id", F.col("x").alias("start"), F.col("race_id").alias("streak_start_race"))
-    totals = per_race.groupBy("driver_id").agg(F.count(F.lit(1)).alias("races"))
-    out = (totals.join(best.select("driver_id", "_b.length", "_b.start"), "driver_id", "left")
-           .join(starts, ["driver_id", "start"], "left"))
-    return out.select(
-        "driver_id", "races",
-        F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("longest_streak"),
-        "streak_start_race",
-    )
+    # Races with the same last miss before them are one run and the miss that ends it.
+    scored_race = F.when(F.col("scored"), F.col("race_id"))
+    runs = placed.groupBy("driver_id", "last_miss").agg(
+        F.count(F.lit(1)).alias("races"), F.count(scored_race).alias("length"),
+        F.min_by("race_id", F.when(F.col("scored"), F.col("x"))).alias("start"))
+    return runs.groupBy("driver_id").agg(
+        F.sum("races").alias("races"), F.max("length").alias("longest_streak"),
+        F.max_by("start", F.struct("length", -F.col("last_miss"))).alias("streak_start_race"))
 
 
 def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
