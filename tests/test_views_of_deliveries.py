@@ -8,6 +8,7 @@ from golden import write_archive
 
 REPORTS = [
     "circuit_summary",
+    "constructor_reliability_by_circuit",
 ]
 
 
