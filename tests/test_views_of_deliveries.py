@@ -9,6 +9,7 @@ from golden import write_archive
 REPORTS = [
     "circuit_summary",
     "constructor_reliability_by_circuit",
+    "constructor_champions",
 ]
 
 
