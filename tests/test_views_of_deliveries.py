@@ -10,6 +10,7 @@ REPORTS = [
     "circuit_summary",
     "constructor_reliability_by_circuit",
     "constructor_champions",
+    "constructor_standings",
 ]
 
 
