@@ -11,6 +11,7 @@ REPORTS = [
     "constructor_reliability_by_circuit",
     "constructor_champions",
     "constructor_standings",
+    "circuit_lap_records",
 ]
 
 
