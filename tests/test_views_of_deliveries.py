@@ -12,6 +12,7 @@ REPORTS = [
     "constructor_champions",
     "constructor_standings",
     "circuit_lap_records",
+    "cumulative_standings_by_round",
 ]
 
 
