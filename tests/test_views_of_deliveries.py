@@ -13,6 +13,7 @@ REPORTS = [
     "constructor_standings",
     "circuit_lap_records",
     "cumulative_standings_by_round",
+    "dimension_history",
 ]
 
 
