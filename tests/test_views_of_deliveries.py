@@ -14,6 +14,7 @@ REPORTS = [
     "circuit_lap_records",
     "cumulative_standings_by_round",
     "dimension_history",
+    "dominant_drivers_by_year",
 ]
 
 
