@@ -15,6 +15,7 @@ REPORTS = [
     "cumulative_standings_by_round",
     "dimension_history",
     "dominant_drivers_by_year",
+    "dominant_drivers",
 ]
 
 
