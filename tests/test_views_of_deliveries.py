@@ -16,6 +16,7 @@ REPORTS = [
     "dimension_history",
     "dominant_drivers_by_year",
     "dominant_drivers",
+    "dominant_teams",
 ]
 
 
