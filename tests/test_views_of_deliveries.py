@@ -17,6 +17,7 @@ REPORTS = [
     "dominant_drivers_by_year",
     "dominant_drivers",
     "dominant_teams",
+    "dominant_teams_by_year",
 ]
 
 
