@@ -18,6 +18,7 @@ REPORTS = [
     "dominant_drivers",
     "dominant_teams",
     "dominant_teams_by_year",
+    "driver_career_summary",
 ]
 
 
