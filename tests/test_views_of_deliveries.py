@@ -19,6 +19,7 @@ REPORTS = [
     "dominant_teams",
     "dominant_teams_by_year",
     "driver_career_summary",
+    "driver_dominance_network",
 ]
 
 
