@@ -20,6 +20,7 @@ REPORTS = [
     "dominant_teams_by_year",
     "driver_career_summary",
     "driver_dominance_network",
+    "driver_skill",
 ]
 
 
