@@ -21,6 +21,7 @@ REPORTS = [
     "driver_career_summary",
     "driver_dominance_network",
     "driver_skill",
+    "driver_standings",
 ]
 
 
