@@ -22,6 +22,7 @@ REPORTS = [
     "driver_dominance_network",
     "driver_skill",
     "driver_standings",
+    "fastest_lap_per_race",
 ]
 
 
