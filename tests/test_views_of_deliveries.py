@@ -23,6 +23,7 @@ REPORTS = [
     "driver_skill",
     "driver_standings",
     "fastest_lap_per_race",
+    "fastest_pit_stop_per_race",
 ]
 
 
