@@ -4,7 +4,8 @@ A streaming aggregation per (race, car) keeps, in Spark's state store, the
 latest lap with its running position and the set of (lap, time) pairs seen,
 which one race bounds (a car drives a few dozen laps). Every trigger emits the
 cars whose rows changed (update mode); a handler merges them into a stored
-table partitioned by race, so the table always holds every car's latest line.
+table, so the table always holds every car's latest line. The table is partitioned
+by a hash of the race: a race has a line per car, too few for a folder of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from paddock.plans.lake import path_exists
 from paddock.streaming.deliveries import read_landed
 
 LEADERBOARD_SCHEMA = "race_id bigint, driver_id bigint, last_lap int, position int, laps_seen bigint, elapsed_ms bigint"
+PARTS = 64
 
 
 def leaderboard_state(laps: DataFrame) -> DataFrame:
@@ -70,20 +72,22 @@ def merge_into(path: str, spark: SparkSession):
     """A handler that merges changed leaderboard lines into the table at ``path``.
 
     Changed lines replace the stored lines of the same cars; other cars of the
-    same races are kept. The merged races are checkpointed (written to the
+    same parts are kept. The merged parts are checkpointed (written to the
     shared checkpoint folder) before they overwrite their partitions, so the
     write never reads the files it replaces.
     """
     def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = leaderboard_rows(changed).persist()
-        stored = (spark.read.schema(LEADERBOARD_SCHEMA).parquet(path) if path_exists(spark, path)
-                  else spark.createDataFrame([], LEADERBOARD_SCHEMA))
-        races = rows.select("race_id").distinct()
-        kept = (stored.join(races, "race_id", "left_semi")
-                .join(rows.select("race_id", "driver_id"), ["race_id", "driver_id"], "left_anti"))
-        merged = kept.unionByName(rows).checkpoint(eager=True)
-        (merged.repartition("race_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("race_id").parquet(path))
+        part = F.pmod(F.xxhash64("race_id"), F.lit(PARTS)).cast("int")
+        rows = leaderboard_rows(changed).withColumn("part", part).persist()
+        merged = rows
+        if path_exists(spark, path):
+            touched = [row.part for row in rows.select("part").distinct().collect()]  # at most PARTS numbers
+            stored = spark.read.schema(f"{LEADERBOARD_SCHEMA}, part int").parquet(path).filter(F.col("part").isin(touched)).alias("s")
+            same_car = (F.col("s.race_id").eqNullSafe(F.col("c.race_id"))) & (F.col("s.driver_id").eqNullSafe(F.col("c.driver_id")))
+            kept = stored.join(rows.select("race_id", "driver_id").alias("c"), same_car, "left_anti")
+            merged = kept.unionByName(rows).checkpoint(eager=True)
+        (merged.repartition("part").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path))
         rows.unpersist()
 
     return handle

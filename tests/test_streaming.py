@@ -1,5 +1,6 @@
 """Streaming ingestion resumes from its checkpoint and ends where batch loads end."""
 
+import os
 import uuid
 
 from paddock import jobs
@@ -8,7 +9,7 @@ from paddock.plans.pipeline import Batch, differing_rows
 from paddock.sources.raw import ArchiveTables
 from paddock.sources.feeds import FEEDS
 from paddock.streaming.deliveries import replace_races, rows_of_touched_races, start_fact_stream, start_standings_stream
-from paddock.streaming.leaderboard import lap_leaderboard, read_leaderboard, start_leaderboard_stream
+from paddock.streaming.leaderboard import PARTS, lap_leaderboard, read_leaderboard, start_leaderboard_stream
 
 from golden import DELIVERIES, write_archive
 
@@ -51,6 +52,18 @@ def test_leaderboard_stream_matches_batch(spark, scratch):
     assert car[(2, 7)].elapsed_ms == 90000 and car[(2, 8)].position is None
 
 
+def test_leaderboard_folders_do_not_grow_with_races(spark, scratch):
+    # Made-up laps: one car in each of 200 races, then one of these races goes on.
+    landing, checkpoint, table = f"{scratch}/landing", f"{scratch}/checkpoint", f"{scratch}/board"
+    first = [(race, 1, 1, 1, "1:40.000", 100000, "2021-03-21") for race in range(200)]
+    for i, rows in enumerate([first, [(7, 1, 2, 3, "1:41.000", 101000, "2021-03-28")]]):
+        spark.createDataFrame(rows, LANDED).write.parquet(f"{landing}/d={i}")
+        start_leaderboard_stream(spark, landing, table, checkpoint).awaitTermination()
+    lines = {r.race_id: r for r in read_leaderboard(spark, table).collect()}
+    assert len(lines) == 200 and (lines[7].last_lap, lines[7].position, lines[7].elapsed_ms) == (2, 3, 201000)
+    assert sum(name.startswith("part=") for name in os.listdir(table)) <= PARTS
+
+
 def test_delivery_in_two_files_over_two_triggers_keeps_all_rows(spark, scratch):
     tag = uuid.uuid4().hex[:8]
     lake = Lake(spark, f"{scratch}/processed", f"{scratch}/presentation", f"p_{tag}", f"q_{tag}")
