@@ -20,6 +20,7 @@ REPORTS = [
     "dominant_teams_by_year",
     "driver_career_summary",
     "driver_dominance_network",
+    "driver_form_by_round",
     "driver_skill",
     "driver_standings",
     "fastest_lap_per_race",
