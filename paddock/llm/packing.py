@@ -15,6 +15,8 @@ a source, a document or a size that holds most rows makes no group larger.
 
 from __future__ import annotations
 
+import re
+import string
 import struct
 import unicodedata
 import zlib
@@ -25,13 +27,21 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from paddock.llm.pieces import WordCache, in_slices, kept_cache
 
 CAPACITY = 2048
 PIECE_TYPE = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
+#: Signs that form a token run of their own after letters; an apostrophe may begin an ending such as 's.
+SIGNS = string.punctuation.replace("'", "")
+#: Where such a run ends a word. It looks for a sign first and then for the letter before it, which is faster.
+LAST_SIGNS = re.compile(rf"[{re.escape(SIGNS)}](?<=[^\W\d_].)[{re.escape(SIGNS)}]*(?![^ ])")
+#: The printable sign that byte-level vocabularies write for each byte.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class _WordIds(WordCache):
     """Packed ids per word.
@@ -41,28 +51,50 @@ class _WordIds(WordCache):
     the vocabulary. Both hold only for tokenizers that treat words in this way, which is
     tried out on a few words first; otherwise every word is tokenized as it stands."""
 
-    PROBES = ("The,", "word", "word.", "Straße.,", "été", "É", "naïve", "ABC", "don't", "x.", "日本", "ﬁ", "e\u0301")
+    PROBES = ("The,", "word", "word.", "Straße.,", "été", "É", "naïve", "ABC", "don't", "x.", "日本", "ﬁ", "e\u0301",
+              "Word***", "word,$$$", "à", "xíx", f"word{SIGNS}", *(f"word{sign}" for sign in SIGNS))
 
     def __init__(self, tokenizer_file: str):
         super().__init__(self._parts)
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letter_tokens = self.tokenizer.model.tokenize
+        self.marks = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         if any(self._parts(word) != self._whole(word) for word in self.PROBES):
             self.compute = self._whole
-            self.clear()
+        self.clear()
+
+    def ids(self, text: str) -> bytes:
+        """The packed ids of a text. Capitals and last signs are taken off in the whole text at
+        once, which leaves far fewer different words to look up. Texts that spell out one of the
+        tokenizer's own marks stay as they are."""
+        text = text.replace("\n", " ")
+        if self.compute != self._whole and (text.isascii() or _lowers_by_letter(text)):
+            small = text.lower()
+            if not any(mark in small for mark in self.marks):
+                text = LAST_SIGNS.sub(r" \g<0>", small)
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
     def _whole(self, word: str) -> bytes:
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _parts(self, word: str) -> bytes:
-        letters = word.rstrip(".,")
-        if not letters.isalpha() or "Σ" in letters or not unicodedata.is_normalized("NFC", letters):
+        letters = word.rstrip(SIGNS)
+        if not letters.isalpha():
+            return self._whole(word)
+        plain = letters.isascii()
+        if not plain and not _lowers_by_letter(letters):
             return self._whole(word)
         small = letters.lower()
         if small != word:
             return self[small] + (self[word[len(letters):]] if len(letters) < len(word) else b"")
-        known = word if word.isascii() else self.bytes.pre_tokenize_str(word)[0][0]
-        return _packed([token.id for token in self.tokenizer.model.tokenize(known)])
+        known = word if plain else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return _packed([token.id for token in self.letter_tokens(known)])
+
+
+def _lowers_by_letter(text: str) -> bool:
+    """Whether the lower-case text is what a tokenizer makes of it, which composes letters
+    first and then turns them small one by one."""
+    return not ("Σ" in text or "İ" in text) and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", text.lower())
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -83,7 +115,7 @@ def token_pieces(text: Column, tokenizer_file: str, end_id: int = 0, capacity: i
         for texts in batches:
             offsets, pieces, starts, lengths, sums = [0], [], [], [], []
             for text in in_slices(texts):
-                ids = b"".join(map(per_word.__getitem__, (text or "").replace("\n", " ").split(" "))) + end
+                ids = per_word.ids(text or "") + end
                 for number, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     pieces.append(number)

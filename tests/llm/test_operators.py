@@ -176,7 +176,8 @@ def test_packing_is_whole_and_gapless(docs, empty):
 def test_tokens_equal_the_tokenizer(spark):
     """Also where a text spells out the tokenizer's own marks."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["a <|endoftext|> b", "foo<|endoftext|>bar\n<|startoftext|>", "<|endoftext|>", "The Straße, IS wide. don't <| x", "É é ½ 字 12"]
+    texts = ["a <|endoftext|> b", "foo<|endoftext|>bar\n<|startoftext|>", "<|endoftext|>", "The Straße, IS wide. don't <| x", "É é ½ 字 12",
+             "İ, x", "<|ENDOFTEXT|> Word*** x,$", "ΣΑΣ, H\u0331! A'S. a_b_"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.p for r in rows.select("doc_id", packing.token_pieces(rows.text, file).alias("p")).collect()}
     for i, text in enumerate(texts):
