@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.latest import distinct_clustered, distinct_rows
-from paddock.operators.ranking import ties_for_min
+from paddock.operators.latest import distinct_clustered
+from paddock.operators.ranking import least_of_small_groups, ties_for_min
 
 CAR = ("race_id", "driver_id")
 
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """Every race's fastest recorded lap, all tied cars included."""
-    timed = distinct_rows(lap_times).filter(F.col("milliseconds").isNotNull())
-    best = ties_for_min(timed, ["race_id"], "milliseconds")
+    best = least_of_small_groups(lap_times, ["race_id"], "milliseconds")
     return best.select("race_id", "driver_id", "lap", F.col("milliseconds").alias("best_ms"), "time").distinct()
 
 
@@ -95,10 +94,10 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
 
     Circuits are few and every one gathers more laps as data grows, so the
     record is a partial minimum per circuit joined back, never a per-circuit window.
+    Only the fastest laps of each race can be records.
     """
     seasons = races.select("race_id", "race_year", "circuit_id").dropDuplicates(["race_id"])
-    timed = (lap_times.filter(F.col("milliseconds").isNotNull())
-             .select("race_id", "driver_id", "lap", "milliseconds").join(seasons, "race_id"))
-    best = ties_for_min(timed, ["circuit_id"], "milliseconds")
+    fastest = least_of_small_groups(lap_times.select("race_id", "driver_id", "lap", "milliseconds"), ["race_id"], "milliseconds")
+    best = ties_for_min(fastest.join(seasons, "race_id"), ["circuit_id"], "milliseconds")
     return best.select("circuit_id", "race_id", "driver_id", "lap",
                        F.col("milliseconds").alias("record_ms"), "race_year").distinct()
