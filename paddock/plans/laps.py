@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.latest import distinct_clustered
-from paddock.operators.ranking import least_of_small_groups, ties_for_min
+from paddock.operators.ranking import least_of_small_groups
 
 CAR = ("race_id", "driver_id")
 
@@ -92,12 +92,12 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per circuit, the fastest lap ever recorded there, ties included.
 
-    Circuits are few and every one gathers more laps as data grows, so the
-    record is a partial minimum per circuit joined back, never a per-circuit window.
-    Only the fastest laps of each race can be records.
+    Circuits are few and every one gathers more laps as data grows. Only the fastest laps
+    of each race can be records, and every task passes on no more than its own records
+    (Spark's rank limit) before a circuit's rows come together.
     """
     seasons = races.select("race_id", "race_year", "circuit_id").dropDuplicates(["race_id"])
     fastest = least_of_small_groups(lap_times.select("race_id", "driver_id", "lap", "milliseconds"), ["race_id"], "milliseconds")
-    best = ties_for_min(fastest.join(seasons, "race_id"), ["circuit_id"], "milliseconds")
+    best = least_of_small_groups(fastest.join(seasons, "race_id"), ["circuit_id"], "milliseconds")
     return best.select("circuit_id", "race_id", "driver_id", "lap",
                        F.col("milliseconds").alias("record_ms"), "race_year").distinct()

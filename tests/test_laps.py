@@ -25,3 +25,4 @@ def test_circuit_records_keep_ties_of_several_races(spark):
     races = spark.createDataFrame([(1, 2020, 5), (2, 2020, 5), (3, 2021, 6)], "race_id long, race_year int, circuit_id long")
     records = laps.circuit_lap_records(_laps(spark), races)
     assert sorted((r.circuit_id, r.driver_id, r.record_ms) for r in records.collect()) == [(5, 7, 80_000), (5, 8, 80_000), (6, 9, 79_000)]
+    assert _scans(records) == 2  # the laps and the races, once each
